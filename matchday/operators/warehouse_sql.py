@@ -125,12 +125,14 @@ PLAYER_MEASURE_LIST = (
     "pass_accuracy, dribbles_completed, dribbles_attempted, yellow_cards, red_cards"
 )
 
-LINES_CTE = f"""{PLAYER_COMBOS_CTE},
+PLAIN_LINES_CTE = f"""
 lines AS (
   SELECT max(id) AS raw_id, competition, season, match_url, team, player_name, position, {PLAYER_MEASURE_LIST}
   FROM raw_player_stats
   GROUP BY ALL
-),
+)"""
+
+LINES_CTE = f"""{PLAYER_COMBOS_CTE},{PLAIN_LINES_CTE},
 known_lines AS (SELECT * FROM lines WHERE team IN (SELECT team_name FROM names))"""
 
 FACT_PLAYER_STATS_BY_IDENTITY = f"""WITH {LINES_CTE}

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchday.operators import analytics as A
 from matchday.operators import cleaning as C
+from matchday.operators import reports as R
 from matchday.operators import warehouse as W
 from matchday.sources import tables as S
 
@@ -169,3 +170,181 @@ def rank_correlations(spark: SparkSession, folder: str) -> DataFrame:
 def pooled_metric_correlations(spark: SparkSession, folder: str) -> DataFrame:
     """Correlation with points over all team seasons pooled."""
     return A.pooled_metric_correlations(_profile(spark, folder))
+
+
+# Reports --------------------------------------------------------------------
+
+
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    return C.player_lines(S.raw_player_stats(spark, folder))
+
+
+def _standings(spark: SparkSession, folder: str) -> DataFrame:
+    return A.league_standings(_performance(spark, folder))
+
+
+def _match_log(spark: SparkSession, folder: str, names=None) -> DataFrame:
+    raw = S.raw_matches(spark, folder)
+    matches = W.fact_matches(raw)
+    facts = W.fact_team_stats(S.raw_team_stats(spark, folder), raw, matches)
+    return R.team_match_log(matches, facts, names)
+
+
+def match_list(spark: SparkSession, folder: str, n: int | None = None) -> DataFrame:
+    """Each scope's matches in date order."""
+    return R.match_list(_matches(spark, folder), n)
+
+
+def result_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Result labels per scope with their shares."""
+    return R.result_distribution(_matches(spark, folder))
+
+
+def goals_per_round(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean goals per round beside the scope mean."""
+    return R.goals_per_round(_matches(spark, folder))
+
+
+def goal_averages(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean home, away and total goals per scope."""
+    return R.goal_averages(_matches(spark, folder))
+
+
+def scoreline_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """Final score frequencies per scope."""
+    return R.scoreline_frequency(_matches(spark, folder))
+
+
+def biggest_wins(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The k widest winning margins per scope."""
+    return R.biggest_wins(_matches(spark, folder), k)
+
+
+def referee_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Matches, goals and result shares per referee."""
+    return R.referee_summary(_matches(spark, folder))
+
+
+def home_attendance(spark: SparkSession, folder: str) -> DataFrame:
+    """Home crowd figures per team and scope."""
+    return R.home_attendance(_matches(spark, folder))
+
+
+def results_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    """Results and goals by weekday."""
+    return R.results_by_weekday(_matches(spark, folder))
+
+
+def monthly_goals(spark: SparkSession, folder: str) -> DataFrame:
+    """Goals per match by month per competition."""
+    return R.monthly_goals(_matches(spark, folder))
+
+
+def season_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Fixtures against a full double round robin per scope."""
+    return R.season_completeness(_matches(spark, folder))
+
+
+def head_to_head(spark: SparkSession, folder: str) -> DataFrame:
+    """Record between every pair of teams per competition."""
+    return R.head_to_head(_matches(spark, folder))
+
+
+def season_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline figures per scope."""
+    return R.season_totals(_matches(spark, folder), _lines(spark, folder))
+
+
+def home_away_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Home and away league tables."""
+    return R.home_away_table(_matches(spark, folder))
+
+
+def all_time_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Each team's record over all seasons of a competition."""
+    return R.all_time_table(_matches(spark, folder))
+
+
+def clean_sheets(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean sheets and scoring counts per team."""
+    return R.clean_sheets(_matches(spark, folder))
+
+
+def home_away_win_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Home and away win rates for teams that played both sides."""
+    return R.home_away_win_rates(_matches(spark, folder))
+
+
+def xg_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Goals against expected goals per team."""
+    return R.xg_performance(_matches(spark, folder))
+
+
+def team_form(spark: SparkSession, folder: str) -> DataFrame:
+    """Five-match form line per team and match."""
+    return R.team_form(_matches(spark, folder))
+
+
+def unbeaten_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Longest unbeaten and winning runs per team."""
+    return R.unbeaten_runs(_matches(spark, folder))
+
+
+def standings_by_round(spark: SparkSession, folder: str) -> DataFrame:
+    """League table after each round."""
+    return R.standings_by_round(_matches(spark, folder))
+
+
+def compare_teams(spark: SparkSession, folder: str, names=None) -> DataFrame:
+    """Chosen teams ranked per metric."""
+    return R.compare_teams(_profile(spark, folder), names)
+
+
+def season_top_teams(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Top k teams per scope."""
+    return R.season_top_teams(_standings(spark, folder), k)
+
+
+def season_over_season(spark: SparkSession, folder: str) -> DataFrame:
+    """Points and position against the previous season."""
+    return R.season_over_season(_standings(spark, folder))
+
+
+def team_match_log(spark: SparkSession, folder: str, names=None) -> DataFrame:
+    """Match log of chosen teams with season stats."""
+    return _match_log(spark, folder, names)
+
+
+def venue_win_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Home and away win percentage from the match log."""
+    return R.venue_win_rate(_match_log(spark, folder))
+
+
+def squad_stats_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Result and stats coverage per team and scope."""
+    return R.squad_stats_coverage(_matches(spark, folder), S.raw_team_stats(spark, folder))
+
+
+def top_scorers(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Leading scorers per scope, ties at the cut included."""
+    return R.top_scorers(_lines(spark, folder), k)
+
+
+def player_per90(spark: SparkSession, folder: str, min_minutes: int = 900) -> DataFrame:
+    """Per-90 rates for lines above a minutes threshold."""
+    return R.player_per90(_lines(spark, folder), min_minutes)
+
+
+def player_discipline(spark: SparkSession, folder: str) -> DataFrame:
+    """Cards per team and scope."""
+    return R.player_discipline(_lines(spark, folder))
+
+
+def player_multi_team(spark: SparkSession, folder: str) -> DataFrame:
+    """Player names listed for several teams in a scope."""
+    return R.player_multi_team(_lines(spark, folder))
+
+
+def player_goal_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Team goals from results against players' goals."""
+    return R.player_goal_reconciliation(_performance(spark, folder), _lines(spark, folder))
