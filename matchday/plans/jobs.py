@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from matchday.operators import analytics as A
 from matchday.operators import cleaning as C
 from matchday.operators import reports as R
+from matchday.operators import scrape as P
+from matchday.sources import html_tables as H
 from matchday.operators import warehouse as W
 from matchday.sources import tables as S
 
@@ -348,3 +350,38 @@ def player_multi_team(spark: SparkSession, folder: str) -> DataFrame:
 def player_goal_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Team goals from results against players' goals."""
     return R.player_goal_reconciliation(_performance(spark, folder), _lines(spark, folder))
+
+
+# Pages ----------------------------------------------------------------------
+
+DEFAULT_TABLE_IDS = P.ALL_TABLES
+
+
+def html_table_rows(spark: SparkSession, folder: str, table_ids=DEFAULT_TABLE_IDS) -> DataFrame:
+    """Body rows of the chosen tables of every saved page."""
+    return H.html_table_rows(S.page_files(spark, folder), table_ids)
+
+
+def page_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected tables, body rows and copies per saved page."""
+    return P.page_validation(S.page_files(spark, folder))
+
+
+def scrape_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed raw match rows from the saved fixture pages."""
+    return P.scrape_matches(S.page_files(spark, folder))
+
+
+def scrape_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Fixture rows that cannot be typed, with reasons."""
+    return P.scrape_rejects(S.page_files(spark, folder))
+
+
+def scrape_player_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed raw player lines from the saved player pages."""
+    return P.scrape_player_stats(S.page_files(spark, folder))
+
+
+def scrape_team_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """One raw team season row per team from the squad pages."""
+    return P.scrape_team_stats(S.page_files(spark, folder))
