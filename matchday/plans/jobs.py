@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchday.operators import analytics as A
 from matchday.operators import cleaning as C
+from matchday.operators import quality as K
+from matchday.operators import ratings as Q
 from matchday.operators import reports as R
 from matchday.operators import scrape as P
 from matchday.sources import html_tables as H
@@ -385,3 +387,46 @@ def scrape_player_stats(spark: SparkSession, folder: str) -> DataFrame:
 def scrape_team_stats(spark: SparkSession, folder: str) -> DataFrame:
     """One raw team season row per team from the squad pages."""
     return P.scrape_team_stats(S.page_files(spark, folder))
+
+
+# Ratings, sketches and checks ------------------------------------------------
+
+
+def elo_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Elo ratings per competition over all seasons in date order."""
+    return Q.elo_ratings(_matches(spark, folder))
+
+
+def massey_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Least-squares goal-difference ratings per scope."""
+    return Q.massey_ratings(_matches(spark, folder))
+
+
+def xg_expected_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected points from match xG against actual points."""
+    return Q.xg_expected_points(A.team_sides(_matches(spark, folder)))
+
+
+def attendance_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate attendance quantiles per competition."""
+    return K.attendance_quantiles(_matches(spark, folder))
+
+
+def distinct_players_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct player names per competition."""
+    return K.distinct_players_estimate(S.raw_player_stats(spark, folder))
+
+
+def warehouse_constraints(spark: SparkSession, folder: str) -> DataFrame:
+    """Violations of the star schema's not-null, unique and foreign-key rules."""
+    raw = S.raw_matches(spark, folder)
+    players = S.raw_player_stats(spark, folder)
+    matches = W.fact_matches(raw)
+    return K.warehouse_constraints(
+        W.dim_teams(raw),
+        W.dim_players(players, raw),
+        W.dim_date(raw),
+        matches,
+        W.fact_player_stats(players, raw),
+        W.fact_team_stats(S.raw_team_stats(spark, folder), raw, matches),
+    )
