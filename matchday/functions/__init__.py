@@ -6,6 +6,7 @@ from matchday.functions.columns import (
     NUMBER_TEXT,
     exact_mean,
     exact_pct,
+    key_text,
     nullable_sum,
     parse_decimal,
     parse_int,
@@ -20,6 +21,7 @@ __all__ = [
     "NUMBER_TEXT",
     "exact_mean",
     "exact_pct",
+    "key_text",
     "nullable_sum",
     "parse_decimal",
     "parse_int",

@@ -9,6 +9,8 @@ collected to the driver.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from matchday.operators import analytics as A
@@ -19,6 +21,8 @@ from matchday.operators import reports as R
 from matchday.operators import scrape as P
 from matchday.sources import html_tables as H
 from matchday.operators import warehouse as W
+from matchday.plans import runs
+from matchday.plans.store import store_for
 from matchday.sources import tables as S
 
 
@@ -430,3 +434,82 @@ def warehouse_constraints(spark: SparkSession, folder: str) -> DataFrame:
         W.fact_player_stats(players, raw),
         W.fact_team_stats(S.raw_team_stats(spark, folder), raw, matches),
     )
+
+
+# Stored runs ----------------------------------------------------------------
+#
+# These jobs write tables.  Their store is ``store_for(spark, folder, ...)``:
+# one folder per input folder and purpose, so repeated calls converge on the
+# same stored state and return the same rows.
+
+
+def _now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
+def _raw(spark: SparkSession, folder: str):
+    return S.raw_matches(spark, folder), S.raw_player_stats(spark, folder), S.raw_team_stats(spark, folder)
+
+
+def warehouse_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the six warehouse tables from the raw tables; report their sizes."""
+    store = store_for(spark, folder, "warehouse")
+    return runs.load_warehouse(store, *_raw(spark, folder))
+
+
+def analytics_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the warehouse, then the four analytics tables from it; report their sizes."""
+    store = store_for(spark, folder, "analytics")
+    matches, players, teams = _raw(spark, folder)
+    runs.load_warehouse(store, matches, players, teams)
+    return runs.load_analytics(store, players, matches)
+
+
+def scrape_raw_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Scrape every saved page into the raw tables; report saved and rejected rows."""
+    store = store_for(spark, folder, "scrape")
+    matches, players, teams = _raw(spark, folder)
+    return runs.scrape_into_raw(store, S.page_files(spark, folder), matches, players, teams, _now())[3]
+
+
+def raw_incremental_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Append newly scraped fixtures to the stored raw matches; the table after the append."""
+    store = store_for(spark, folder, "append")
+    scraped = P.scrape_matches(S.page_files(spark, folder))
+    after = runs.append_matches(store, S.raw_matches(spark, folder), scraped, _now())
+    return after.drop("id", "scraped_at")
+
+
+def league_run(spark: SparkSession, folder: str) -> DataFrame:
+    """New pages to raw, warehouse and analytics; the resulting league standings."""
+    store = store_for(spark, folder, "league")
+    matches, players, teams = _raw(spark, folder)
+    return runs.run_league(store, S.page_files(spark, folder), matches, players, teams, _now())
+
+
+UPSERT_CUT = dt.datetime(2020, 1, 1)
+
+
+def fact_matches_upsert(spark: SparkSession, folder: str, cut: dt.datetime = UPSERT_CUT) -> DataFrame:
+    """Store the match fact of earlier loads, merge later loads in; the merged table."""
+    store = store_for(spark, folder, "upsert")
+    merged = runs.upsert_matches(store, S.raw_matches(spark, folder), cut)
+    return merged.select(
+        "raw_id",
+        "competition",
+        "season",
+        "match_date",
+        "home_team",
+        "away_team",
+        "round",
+        "home_goals",
+        "away_goals",
+        "home_xg",
+        "away_xg",
+        "result",
+        "venue",
+        "attendance",
+        "referee",
+        "match_url",
+        "action",
+    )
