@@ -270,3 +270,188 @@ def xg_expected_points(side_rows: DataFrame) -> DataFrame:
         F.sum("points").cast("int").alias("points"),
     )
     return agg.withColumn("xpts_diff", F.col("points") - F.col("xpts"))
+
+
+# Outcome model -------------------------------------------------------------
+
+DAY_SNAPSHOT_SCHEMA = T.StructType(
+    [
+        T.StructField("raw_id", T.LongType()),
+        T.StructField("competition", T.StringType()),
+        T.StructField("rating_diff", T.DoubleType()),
+    ]
+)
+
+
+def _day_snapshot_pass(batches):
+    """Pre-match rating difference (home - away) using only matches of earlier days.
+
+    Ratings move exactly as in ``elo_ratings``, but the updates of one day
+    are applied after all of that day's matches have been read, so no match
+    sees a result from its own day.
+    """
+    ratings = {}
+    pending = []
+    current_day = None
+    for batch in batches:
+        cols = batch.to_pydict()
+        out = {"raw_id": [], "competition": [], "rating_diff": []}
+        for comp, day, raw_id, home, away, result in zip(
+            cols["competition"], cols["match_date"], cols["raw_id"], cols["home_team"], cols["away_team"], cols["result"]
+        ):
+            if (comp, day) != current_day:
+                for key, delta in pending:
+                    ratings[key] = ratings.get(key, ELO_START) + delta
+                pending = []
+                current_day = (comp, day)
+            h = ratings.get((comp, home), ELO_START)
+            a = ratings.get((comp, away), ELO_START)
+            out["raw_id"].append(raw_id)
+            out["competition"].append(comp)
+            out["rating_diff"].append(h - a)
+            expected = 1.0 / (1.0 + 10.0 ** ((a - h) / ELO_SCALE))
+            delta = ELO_K * (_SCORE.get(result, 0.5) - expected)
+            pending.append(((comp, home), delta))
+            pending.append(((comp, away), -delta))
+        yield pa.RecordBatch.from_pydict(
+            out, schema=pa.schema([("raw_id", pa.int64()), ("competition", pa.string()), ("rating_diff", pa.float64())])
+        )
+
+
+def _sigmoid(x):
+    return 1.0 / (1.0 + np.exp(-x))
+
+
+def _ordered_loglik(params, x, counts):
+    t0, t1, beta = params
+    if t1 <= t0:
+        return -np.inf
+    c0 = _sigmoid(t0 - beta * x)
+    c1 = _sigmoid(t1 - beta * x)
+    probs = np.stack([c0, c1 - c0, 1.0 - c1], axis=1)
+    with np.errstate(divide="ignore"):
+        return float((counts * np.log(np.clip(probs, 1e-300, 1.0))).sum())
+
+
+def fit_ordered_logit(x: np.ndarray, counts: np.ndarray, prior: float = 0.5, steps: int = 60):
+    """Ordered-logit fit of (away win, draw, home win) counts on a rating feature.
+
+    ``counts`` has one row per feature value and columns (away, draw, home);
+    a small prior count per label keeps every probability inside (0, 1).
+    Damped Newton steps with numeric derivatives on the three parameters;
+    the start (slope 0, cut points at the label frequencies) is the
+    frequency model, and a step is only taken when the likelihood improves.
+    """
+    counts = np.asarray(counts, dtype=float)
+    x = np.asarray(x, dtype=float)
+    totals = counts.sum(axis=0) + prior
+    f = totals / totals.sum()
+    params = np.array([np.log(f[0] / (1 - f[0])), np.log((f[0] + f[1]) / (1 - f[0] - f[1])), 0.0])
+    # The prior enters as one extra pseudo-observation per label at feature 0.
+    x_all = np.concatenate([x, [0.0]])
+    c_all = np.vstack([counts, np.full((1, 3), prior)])
+    best = _ordered_loglik(params, x_all, c_all)
+    h = 1e-4
+    for _ in range(steps):
+        grad = np.zeros(3)
+        hess = np.zeros((3, 3))
+        for i in range(3):
+            e = np.zeros(3)
+            e[i] = h
+            grad[i] = (_ordered_loglik(params + e, x_all, c_all) - _ordered_loglik(params - e, x_all, c_all)) / (2 * h)
+            for j in range(3):
+                e2 = np.zeros(3)
+                e2[j] = h
+                hess[i, j] = (
+                    _ordered_loglik(params + e + e2, x_all, c_all)
+                    - _ordered_loglik(params + e - e2, x_all, c_all)
+                    - _ordered_loglik(params - e + e2, x_all, c_all)
+                    + _ordered_loglik(params - e - e2, x_all, c_all)
+                ) / (4 * h * h)
+        try:
+            step = -np.linalg.solve(hess, grad)
+        except np.linalg.LinAlgError:
+            step = grad * 1e-3
+        improved = False
+        for scale in (1.0, 0.5, 0.25, 0.1, 0.01):
+            trial = params + scale * step
+            value = _ordered_loglik(trial, x_all, c_all)
+            if np.isfinite(value) and value > best + 1e-12:
+                params, best, improved = trial, value, True
+                break
+        if not improved:
+            break
+    return params
+
+
+MODEL_SCHEMA = T.StructType(
+    [
+        T.StructField("competition", T.StringType()),
+        T.StructField("t0", T.DoubleType()),
+        T.StructField("t1", T.DoubleType()),
+        T.StructField("beta", T.DoubleType()),
+    ]
+)
+
+# Rating differences are binned to this width before fitting; the fit sees
+# one row per (competition, bin) with its label counts.
+RATING_BIN = 5.0
+RATING_UNIT = 400.0
+
+
+def _fit_group(rows: pd.DataFrame) -> pd.DataFrame:
+    x = rows["bin"].to_numpy(dtype=float) * RATING_BIN / RATING_UNIT
+    counts = rows[["away", "draw", "home"]].to_numpy(dtype=float)
+    t0, t1, beta = fit_ordered_logit(x, counts)
+    return pd.DataFrame({"competition": [rows["competition"].iloc[0]], "t0": [t0], "t1": [t1], "beta": [beta]})
+
+
+def match_outcome_model(matches: DataFrame) -> DataFrame:
+    """Home, draw and away probabilities for each competition's latest season.
+
+    Feature: the pre-match Elo difference from matches of earlier days.  An
+    ordered logit per competition is fitted on earlier seasons' matches dated
+    before the latest season starts, then applied to every latest-season
+    match.  Spark does the ordering pass, the binning and the scoring; only
+    the binned counts of one competition reach NumPy for the fit.
+    """
+    year = F.substring("season", 1, 4).try_cast("int")
+    seasons = matches.groupBy("competition").agg(
+        F.max(F.struct(year.alias("y"), F.col("season").alias("s"))).alias("_latest"),
+        F.count_distinct("season").alias("_seasons"),
+    )
+    comps = seasons.where(F.col("_seasons") >= 2).select("competition", F.col("_latest.s").alias("latest"))
+    scoped = matches.join(comps, "competition")
+    start = scoped.where(F.col("season") == F.col("latest")).groupBy("competition").agg(
+        F.min("match_date").alias("_start")
+    )
+    ordered = (
+        scoped.select("competition", "match_date", "raw_id", "home_team", "away_team", "result")
+        .repartition("competition")
+        .sortWithinPartitions("competition", "match_date", "raw_id")
+    )
+    diffs = ordered.mapInArrow(_day_snapshot_pass, DAY_SNAPSHOT_SCHEMA)
+    featured = scoped.select("raw_id", "competition", "season", "latest", "match_date", "result").join(
+        diffs, ["raw_id", "competition"]
+    )
+    train = featured.join(start, "competition").where(
+        (F.col("season") != F.col("latest")) & (F.col("match_date") < F.col("_start"))
+    )
+    binned = train.groupBy("competition", F.round(F.col("rating_diff") / RATING_BIN).alias("bin")).agg(
+        F.count_if(F.col("result") == "AWAY_WIN").alias("away"),
+        F.count_if(F.col("result") == "DRAW").alias("draw"),
+        F.count_if(F.col("result") == "HOME_WIN").alias("home"),
+    )
+    models = binned.groupBy("competition").applyInPandas(_fit_group, MODEL_SCHEMA)
+    target = featured.where(F.col("season") == F.col("latest")).join(models, "competition")
+    x = F.col("rating_diff") / RATING_UNIT
+    c0 = 1.0 / (1.0 + F.exp(-(F.col("t0") - F.col("beta") * x)))
+    c1 = 1.0 / (1.0 + F.exp(-(F.col("t1") - F.col("beta") * x)))
+    scored = target.select(
+        "raw_id", "competition", "season", (1.0 - c1).alias("p_home"), (c1 - c0).alias("p_draw"), c0.alias("p_away")
+    )
+    best = F.greatest("p_home", "p_draw", "p_away")
+    return scored.withColumn(
+        "predicted",
+        F.when(F.col("p_home") == best, "HOME_WIN").when(F.col("p_draw") == best, "DRAW").otherwise("AWAY_WIN"),
+    )

@@ -513,3 +513,8 @@ def fact_matches_upsert(spark: SparkSession, folder: str, cut: dt.datetime = UPS
         "match_url",
         "action",
     )
+
+
+def match_outcome_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Outcome probabilities for each competition's latest season."""
+    return Q.match_outcome_model(_matches(spark, folder))
