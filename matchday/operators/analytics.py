@@ -370,7 +370,8 @@ def team_profile(performance: DataFrame, team_facts: DataFrame) -> DataFrame:
 
 def _pearson(n, sxy, sxx, syy, same):
     r = F.when((n >= 2) & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
-    r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+    # least/greatest skip NULLs, so clamp only defined values.
+    r = F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
     return F.when(same & r.isNotNull(), F.lit(1.0)).otherwise(r)
 
 

@@ -140,7 +140,9 @@ longp AS (
 
 def _corr_sql() -> str:
     return """CASE WHEN regr_count(y, x) >= 2 AND regr_sxx(y, x) > 0 AND regr_syy(y, x) > 0
-      THEN greatest(-1.0, least(1.0, regr_sxy(y, x) / sqrt(regr_sxx(y, x) * regr_syy(y, x)))) END"""
+      THEN CASE WHEN regr_sxy(y, x) / sqrt(regr_sxx(y, x) * regr_syy(y, x)) > 1 THEN 1.0
+                WHEN regr_sxy(y, x) / sqrt(regr_sxx(y, x) * regr_syy(y, x)) < -1 THEN -1.0
+                ELSE regr_sxy(y, x) / sqrt(regr_sxx(y, x) * regr_syy(y, x)) END END"""
 
 
 CORRELATION_MATRIX = f"""WITH {PROFILE_CTE},{_pairs_sql([(a, b) for a in METRICS for b in METRICS])}
