@@ -48,12 +48,26 @@ def season_year(c: Column | str = "season") -> Column:
 
 
 def match_list(matches: DataFrame, n: int | None = None) -> DataFrame:
-    """Each scope's matches in date order with their position ``seq``."""
-    w = Window.partitionBy(*SCOPE).orderBy(F.asc_nulls_last("match_date"), F.asc("raw_id"))
-    listed = match_summary(matches).drop("match_id").withColumn("seq", F.row_number().over(w))
+    """Each scope's matches in date order with their position ``seq``.
+
+    Numbering is two-level so no task holds a whole scope: matches per day
+    are counted, a running sum over the (few hundred) days of a scope gives
+    each day's offset, and rows are numbered by raw id within their day.
+    With ``n`` the first n per scope are kept.
+    """
+    summary = match_summary(matches).drop("match_id")
+    per_day = summary.groupBy(*SCOPE, "match_date").agg(F.count("*").alias("_day_n"))
+    before = Window.partitionBy(*SCOPE).orderBy("match_date").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_day.withColumn("_offset", F.coalesce(F.sum("_day_n").over(before), F.lit(0)))
+    if n is not None:
+        offsets = offsets.where(F.col("_offset") < n)
+    within_day = Window.partitionBy(*SCOPE, "match_date").orderBy("raw_id")
+    listed = summary.join(offsets.select(*SCOPE, "match_date", "_offset"), [*SCOPE, "match_date"]).withColumn(
+        "seq", (F.col("_offset") + F.row_number().over(within_day)).cast("int")
+    )
     if n is not None:
         listed = listed.where(F.col("seq") <= n)
-    return listed
+    return listed.select(*summary.columns, "seq")
 
 
 def result_distribution(matches: DataFrame) -> DataFrame:
