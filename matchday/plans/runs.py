@@ -154,11 +154,18 @@ def append_keyed(
     schema,
     loaded_at: dt.datetime,
     name: str,
+    existing=None,
 ) -> DataFrame:
-    """Append scraped rows whose ``key`` is new to the raw table ``base``; return base and appends."""
+    """Append scraped rows whose ``key`` is new to the raw table ``base``; return base and appends.
+
+    ``existing`` optionally restricts which stored rows count when deciding
+    whether a key is new (for team stats: season rows only).
+    """
     shape = base.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
     appended = store.read(name, like=shape)
     current = shape.unionByName(appended)
+    if existing is not None:
+        current = current.where(existing)
     first = (
         scraped.withColumn("_key", key)
         .groupBy("_key")
@@ -222,6 +229,7 @@ def scrape_into_raw(
         RAW_TEAM_STATS,
         loaded_at,
         "raw_team_stats_new",
+        existing=F.col("match_url").isNull(),
     )
     spark = pages.sparkSession
     counts = [
