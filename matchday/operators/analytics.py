@@ -411,11 +411,17 @@ def correlation_matrix(profile: DataFrame, metrics: tuple[str, ...] = PROFILE_ME
     exactly; r(a, a) is 1 wherever it is defined.
     """
     pairs = [(a, b) for i, a in enumerate(metrics) for b in metrics[i:]]
-    m = pair_moments(profile, list(SCOPE), pairs).select(*SCOPE, "metric_a", "metric_b", "r", "n")
-    mirrored = m.where(F.col("metric_a") != F.col("metric_b")).select(
-        *SCOPE, F.col("metric_b").alias("metric_a"), F.col("metric_a").alias("metric_b"), "r", "n"
+    m = pair_moments(profile, list(SCOPE), pairs)
+    forward = F.struct(F.col("metric_a").alias("a"), F.col("metric_b").alias("b"))
+    backward = F.struct(F.col("metric_b").alias("a"), F.col("metric_a").alias("b"))
+    both = F.when(F.col("metric_a") == F.col("metric_b"), F.array(forward)).otherwise(F.array(forward, backward))
+    return m.select(*SCOPE, "r", "n", F.inline(both)).select(
+        *SCOPE,
+        F.col("a").alias("metric_a"),
+        F.col("b").alias("metric_b"),
+        "r",
+        F.col("n").cast("bigint").alias("n"),
     )
-    return m.unionByName(mirrored).select(*SCOPE, "metric_a", "metric_b", "r", F.col("n").cast("bigint").alias("n"))
 
 
 def metric_correlations(matrix: DataFrame, target: str = "points") -> DataFrame:

@@ -152,14 +152,19 @@ def fact_matches(raw_matches: DataFrame) -> DataFrame:
     return match_fact_from_rows(raw_match_dedup(raw_matches))
 
 
-def fact_team_stats(raw_team_stats: DataFrame, raw_matches: DataFrame, matches: DataFrame | None = None) -> DataFrame:
+def fact_team_stats(
+    raw_team_stats: DataFrame,
+    raw_matches: DataFrame,
+    matches: DataFrame | None = None,
+    with_links: bool = True,
+) -> DataFrame:
     """Team stats fact: one row per team, scope and match link (latest load wins).
 
     Per-match lines are linked to their match fact through (scope,
-    match_url).  ``matches`` may pass an already built match fact.
+    match_url).  ``matches`` may pass an already built match fact.  Jobs that
+    only read season rows or per-team means pass ``with_links=False`` and
+    skip the link join (``match_raw_id`` is then NULL).
     """
-    if matches is None:
-        matches = fact_matches(raw_matches)
     cols = raw_team_stats.columns
     latest = (
         raw_team_stats.groupBy(*SCOPE, "team", "match_url")
@@ -167,10 +172,15 @@ def fact_team_stats(raw_team_stats: DataFrame, raw_matches: DataFrame, matches:
         .select("row.*")
         .join(team_names(raw_matches).withColumnRenamed("team_name", "team"), "team", "left_semi")
     )
-    links = matches.select(*SCOPE, "match_url", F.col("raw_id").alias("match_raw_id")).where(
-        F.col("match_url").isNotNull()
-    )
-    linked = latest.join(links, [*SCOPE, "match_url"], "left")
+    if with_links:
+        if matches is None:
+            matches = fact_matches(raw_matches)
+        links = matches.select(*SCOPE, "match_url", F.col("raw_id").alias("match_raw_id")).where(
+            F.col("match_url").isNotNull()
+        )
+        linked = latest.join(links, [*SCOPE, "match_url"], "left")
+    else:
+        linked = latest.withColumn("match_raw_id", F.lit(None).cast("bigint"))
     return linked.select(
         F.col("id").alias("stat_id"),
         F.col("id").alias("raw_id"),

@@ -35,17 +35,20 @@ def _team_facts(spark: SparkSession, folder: str) -> DataFrame:
     return W.fact_team_stats(S.raw_team_stats(spark, folder), raw)
 
 
+def _season_facts(spark: SparkSession, folder: str, raw: DataFrame) -> DataFrame:
+    """Team stats fact without match links: enough for means and season rows."""
+    return W.fact_team_stats(S.raw_team_stats(spark, folder), raw, with_links=False)
+
+
 def _performance(spark: SparkSession, folder: str) -> DataFrame:
     raw = S.raw_matches(spark, folder)
-    matches = W.fact_matches(raw)
-    return A.team_performance(matches, W.fact_team_stats(S.raw_team_stats(spark, folder), raw, matches))
+    return A.team_performance(W.fact_matches(raw), _season_facts(spark, folder, raw))
 
 
 def _profile(spark: SparkSession, folder: str) -> DataFrame:
     raw = S.raw_matches(spark, folder)
-    matches = W.fact_matches(raw)
-    facts = W.fact_team_stats(S.raw_team_stats(spark, folder), raw, matches)
-    return A.team_profile(A.team_performance(matches, facts), facts)
+    facts = _season_facts(spark, folder, raw)
+    return A.team_profile(A.team_performance(W.fact_matches(raw), facts), facts)
 
 
 # Cleaning -------------------------------------------------------------------
@@ -193,9 +196,7 @@ def _standings(spark: SparkSession, folder: str) -> DataFrame:
 
 def _match_log(spark: SparkSession, folder: str, names=None) -> DataFrame:
     raw = S.raw_matches(spark, folder)
-    matches = W.fact_matches(raw)
-    facts = W.fact_team_stats(S.raw_team_stats(spark, folder), raw, matches)
-    return R.team_match_log(matches, facts, names)
+    return R.team_match_log(W.fact_matches(raw), _season_facts(spark, folder, raw), names)
 
 
 def match_list(spark: SparkSession, folder: str, n: int | None = None) -> DataFrame:
