@@ -65,7 +65,17 @@ def _merge_batch(store: TableStore, team_facts: DataFrame):
         store.replace(C.raw_match_dedup(rows), "stream_merged")
         merged = store.read("stream_merged").select(*fresh.columns)
         store.replace_scopes(merged, STATE)
-        store.replace_scopes(scope_standings(merged, team_facts), STANDINGS)
+        store.replace(scope_standings(merged, team_facts), "stream_scope_standings")
+        standings = store.read("stream_scope_standings")
+        emptied = scopes.join(standings.select(*SCOPE).distinct(), list(SCOPE), "left_anti")
+        if store.exists(STANDINGS) and not store.read(STANDINGS).join(emptied, list(SCOPE), "left_semi").isEmpty():
+            # A scope lost every qualifying match: partitions cannot be emptied by a
+            # dynamic overwrite, so the table is rebuilt without it from a staged copy.
+            kept = store.read(STANDINGS).join(scopes, list(SCOPE), "left_anti")
+            store.replace(kept.unionByName(standings), "stream_standings_rebuilt")
+            store.replace(store.read("stream_standings_rebuilt"), STANDINGS, partition_by=SCOPE)
+        else:
+            store.replace_scopes(standings, STANDINGS)
 
     return merge
 
