@@ -1,5 +1,6 @@
 """Sources: raw load tables and saved HTML pages."""
 
+from matchday.sources.pages import read_pages
 from matchday.sources.tables import (
     PAGE_FILES,
     PLAYER_MEASURES,
@@ -14,6 +15,7 @@ from matchday.sources.tables import (
 )
 
 __all__ = [
+    "read_pages",
     "PAGE_FILES",
     "PLAYER_MEASURES",
     "RAW_MATCHES",
