@@ -182,8 +182,7 @@ def append_keyed(
 
 def stage_fixtures(store: TableStore, pages: DataFrame) -> DataFrame:
     """Parse the fixture pages once into a staged table of typed rows with reasons."""
-    store.replace(P.typed_fixture_rows(pages), "staged_fixtures")
-    return store.read("staged_fixtures")
+    return store.stage(P.typed_fixture_rows(pages), "fixtures")
 
 
 def scrape_into_raw(
@@ -204,8 +203,7 @@ def scrape_into_raw(
     store.insert_new(rejects, "match_rejects", ["page_id", "row_no"])
     matches_after = append_matches(store, raw_matches, valid, loaded_at)
 
-    store.replace(P.scrape_player_stats(pages), "staged_players")
-    players = store.read("staged_players")
+    players = store.stage(P.scrape_player_stats(pages), "players")
     new_id = F.xxhash64("page_id", "row_no")
     players_after = append_keyed(
         store,
@@ -218,8 +216,7 @@ def scrape_into_raw(
         "raw_player_stats_new",
     )
 
-    store.replace(P.scrape_team_stats(pages), "staged_teams")
-    teams = store.read("staged_teams")
+    teams = store.stage(P.scrape_team_stats(pages), "teams")
     teams_after = append_keyed(
         store,
         raw_teams,
@@ -306,6 +303,5 @@ def merge_matches(store: TableStore, merged: DataFrame, name: str) -> None:
 
 
 def _staged(store: TableStore, df: DataFrame) -> DataFrame:
-    """Write ``df`` to a staging table and read it back (the target may be one of its inputs)."""
-    store.replace(df, "staged_merge")
-    return store.read("staged_merge")
+    """Stage ``df`` (the target table may be one of its inputs)."""
+    return store.stage(df, "merge")

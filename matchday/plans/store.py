@@ -24,14 +24,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchday import SCOPE
+from matchday.session import checkpoint_dir
 
 
 class TableStore:
-    """Stored tables under one root folder, one sub-folder per table."""
+    """Stored tables under one root folder, one sub-folder per table.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``scratch_root`` holds staging tables that only cut a plan's lineage
+    (parse once, read twice); it defaults to a sub-folder of ``root``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, scratch_root: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.scratch_root = (scratch_root or f"{self.root}/_staging").rstrip("/")
+
+    def stage(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` to the scratch area and read it back: the result has no lineage."""
+        path = f"{self.scratch_root}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -87,7 +99,8 @@ def store_for(spark: SparkSession, folder: str, purpose: str) -> TableStore:
     The root is ``matchday.store.root`` when the session sets it, else the
     ``matchday`` folder of the session's warehouse directory (the shared
     location of stored tables); each input folder gets its own sub-folder,
-    so runs over different inputs never mix.
+    so runs over different inputs never mix.  Staging tables go under the
+    session's shared checkpoint folder (``spark.checkpoint.dir``).
     """
     base = spark.conf.get("matchday.store.root", None)
     if not base:
@@ -95,7 +108,11 @@ def store_for(spark: SparkSession, folder: str, purpose: str) -> TableStore:
     absolute = os.path.abspath(folder) if "://" not in folder else folder
     slug = re.sub(r"[^A-Za-z0-9_.-]+", "_", os.path.basename(absolute.rstrip("/"))) or "tables"
     digest = hashlib.md5(absolute.encode("utf-8")).hexdigest()[:10]
-    return TableStore(spark, f"{base}/{slug}-{digest}/{purpose}")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    scratch = checkpoint_dir(spark, fallback=f"{warehouse}/_checkpoints").rstrip("/")
+    return TableStore(
+        spark, f"{base}/{slug}-{digest}/{purpose}", f"{scratch}/matchday/{slug}-{digest}/{purpose}"
+    )
 
 
 def sized(store: TableStore, names: list[str]) -> DataFrame:

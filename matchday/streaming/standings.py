@@ -62,18 +62,16 @@ def _merge_batch(store: TableStore, team_facts: DataFrame):
             rows = old.unionByName(fresh)
         else:
             rows = fresh
-        store.replace(C.raw_match_dedup(rows), "stream_merged")
-        merged = store.read("stream_merged").select(*fresh.columns)
+        merged = store.stage(C.raw_match_dedup(rows), "stream_merged").select(*fresh.columns)
         store.replace_scopes(merged, STATE)
-        store.replace(scope_standings(merged, team_facts), "stream_scope_standings")
-        standings = store.read("stream_scope_standings")
+        standings = store.stage(scope_standings(merged, team_facts), "stream_scope_standings")
         emptied = scopes.join(standings.select(*SCOPE).distinct(), list(SCOPE), "left_anti")
         if store.exists(STANDINGS) and not store.read(STANDINGS).join(emptied, list(SCOPE), "left_semi").isEmpty():
             # A scope lost every qualifying match: partitions cannot be emptied by a
             # dynamic overwrite, so the table is rebuilt without it from a staged copy.
             kept = store.read(STANDINGS).join(scopes, list(SCOPE), "left_anti")
-            store.replace(kept.unionByName(standings), "stream_standings_rebuilt")
-            store.replace(store.read("stream_standings_rebuilt"), STANDINGS, partition_by=SCOPE)
+            rebuilt = store.stage(kept.unionByName(standings), "stream_standings_rebuilt")
+            store.replace(rebuilt, STANDINGS, partition_by=SCOPE)
         else:
             store.replace_scopes(standings, STANDINGS)
 
@@ -95,9 +93,7 @@ def keep_standings(
     ``raw_team_stats`` is read in full; ``raw_matches_names`` gives the team
     names the team stats are matched against.
     """
-    team_facts = W.fact_team_stats(raw_team_stats, raw_matches_names)
-    store.replace(team_facts, "stream_team_facts")
-    facts = store.read("stream_team_facts")
+    facts = store.stage(W.fact_team_stats(raw_team_stats, raw_matches_names), "stream_team_facts")
     stream = spark.readStream.schema(RAW_MATCHES).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
     query = (
         stream.writeStream.foreachBatch(_merge_batch(store, facts))
