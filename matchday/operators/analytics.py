@@ -1,7 +1,7 @@
 """Analytics layer: team sides, league tables, win factors, player scores, correlations.
 
-The reference joins each match to a team with ``home OR away``, which Spark
-can only plan as a nested-loop join.  ``team_sides`` instead unpivots every
+Joining each match to a team with ``home OR away`` can only be planned as a
+nested-loop join.  ``team_sides`` instead unpivots every
 match into its two sides with ``inline(array(home, away))``: a Generate node,
 linear in the matches, with no shuffle.  League tables are then one grouped
 aggregation over the sides.
@@ -71,7 +71,7 @@ def sides(matches: DataFrame) -> DataFrame:
 
 
 def team_sides(matches: DataFrame) -> DataFrame:
-    """Two rows per match fact: each team's view of the match (contract columns)."""
+    """Two rows per match fact: each team's view of the match (the published columns)."""
     return sides(matches).select(*SIDE_COLUMNS)
 
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the analytics jobs; see ``warehouse_sql``."""
+"""DuckDB SQL for the analytics jobs; see ``warehouse_sql``."""
 
 from __future__ import annotations
 

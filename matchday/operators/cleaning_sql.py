@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for cleaning, checks and stored runs; see ``warehouse_sql``."""
+"""DuckDB SQL for cleaning, checks and stored runs; see ``warehouse_sql``."""
 
 from __future__ import annotations
 

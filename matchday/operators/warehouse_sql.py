@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the warehouse jobs.
+"""DuckDB SQL for the warehouse jobs.
 
 Each constant computes the same rows as the job of the same name, over views
 named after the raw tables.  Tests run them in DuckDB and compare.  Keys use

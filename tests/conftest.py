@@ -90,6 +90,6 @@ def check_against_sql(spark, folder, df, sql, columns=None):
     rel = con.sql(sql)
     duck_cols = rel.columns
     missing = [c for c in columns if c not in duck_cols]
-    assert not missing, f"reference SQL lacks {missing}"
+    assert not missing, f"DuckDB SQL lacks {missing}"
     rows = con.sql(f"SELECT {', '.join(columns)} FROM ({sql})").fetchall()
     return rows_equal(df, rows, columns)

@@ -1,4 +1,4 @@
-"""Cleaning, constraint and stored-run jobs against their reference SQL in DuckDB."""
+"""Cleaning, constraint and stored-run jobs against their DuckDB SQL in DuckDB."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ CASES = ["raw_match_anomalies", "warehouse_constraints", "warehouse_run", "analy
 
 
 @pytest.mark.parametrize("name", CASES)
-def test_job_matches_reference_sql(spark, folder, name, tmp_path):
+def test_job_matches_duckdb_sql(spark, folder, name, tmp_path):
     spark.conf.set("matchday.store.root", str(tmp_path))
     try:
         df = getattr(jobs, name)(spark, folder)

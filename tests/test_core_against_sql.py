@@ -1,4 +1,4 @@
-"""Warehouse and analytics jobs against their reference SQL run in DuckDB."""
+"""Warehouse and analytics jobs against their DuckDB SQL run in DuckDB."""
 
 from __future__ import annotations
 
@@ -35,6 +35,6 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, folder, name):
+def test_job_matches_duckdb_sql(spark, folder, name):
     df = getattr(jobs, name)(spark, folder)
     assert check_against_sql(spark, folder, df, CASES[name])

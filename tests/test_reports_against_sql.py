@@ -1,4 +1,4 @@
-"""Report jobs against their reference SQL run in DuckDB."""
+"""Report jobs against their DuckDB SQL run in DuckDB."""
 
 from __future__ import annotations
 
@@ -45,6 +45,6 @@ NAMES = [
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_report_matches_reference_sql(spark, folder, name):
+def test_report_matches_duckdb_sql(spark, folder, name):
     df = getattr(jobs, name)(spark, folder)
     assert check_against_sql(spark, folder, df, getattr(RS, name.upper()))
