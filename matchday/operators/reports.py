@@ -632,3 +632,64 @@ def player_goal_reconciliation(performance: DataFrame, lines: DataFrame) -> Data
         "player_goals",
         (F.col("match_goals") - F.col("player_goals")).alias("difference"),
     )
+
+
+def referee_home_bias(matches: DataFrame, z: float = 1.96) -> DataFrame:
+    """Each referee's home-win share against the scope's, with a Wilson interval.
+
+    ``outside`` flags referees whose interval (at ``z`` standard errors)
+    excludes the scope's home-win share.  Two aggregations and a join on the
+    scope; per-referee rows only.
+    """
+    named = matches.where(F.col("referee").isNotNull() & (F.col("referee") != ""))
+    per_ref = named.groupBy(*SCOPE, "referee").agg(
+        F.count("*").alias("matches"), F.count_if(F.col("result") == HOME_WIN).alias("home_wins")
+    )
+    per_scope = matches.groupBy(*SCOPE).agg(
+        (F.count_if(F.col("result") == HOME_WIN) / F.count("*")).alias("scope_home_win_share")
+    )
+    n = F.col("matches").cast("double")
+    p = F.col("home_wins") / n
+    z2 = z * z
+    center = (p + z2 / (2 * n)) / (1 + z2 / n)
+    half = z * F.sqrt(p * (1 - p) / n + z2 / (4 * n * n)) / (1 + z2 / n)
+    out = per_ref.join(per_scope, list(SCOPE)).select(
+        *SCOPE,
+        "referee",
+        "matches",
+        "home_wins",
+        p.alias("home_win_share"),
+        "scope_home_win_share",
+        (p - F.col("scope_home_win_share")).alias("difference"),
+        (center - half).alias("ci_low"),
+        (center + half).alias("ci_high"),
+    )
+    return out.withColumn(
+        "outside", (F.col("scope_home_win_share") < F.col("ci_low")) | (F.col("scope_home_win_share") > F.col("ci_high"))
+    )
+
+
+def team_rolling_xg(matches: DataFrame, window: int = 5) -> DataFrame:
+    """Rolling means of xG and goals over each team's last ``window`` matches.
+
+    Per side, ordered by date then raw id within the team's scope; means skip
+    NULL values and are NULL when the window holds none.  The window partition
+    is one team's season, so its size is bounded by a fixture list.
+    """
+    order = Window.partitionBy(*SCOPE, "team_name").orderBy(F.asc("match_date"), F.asc("raw_id"))
+    last = order.rowsBetween(-(window - 1), Window.currentRow)
+
+    def rolling(c):
+        return F.avg(F.col(c).cast("double")).over(last)
+
+    return sides(matches).select(
+        "raw_id",
+        *SCOPE,
+        "team_name",
+        "match_date",
+        F.row_number().over(order).alias("seq"),
+        rolling("xg_for").alias("xg_for_avg"),
+        rolling("xg_against").alias("xg_against_avg"),
+        rolling("goals_for").alias("goals_for_avg"),
+        rolling("goals_against").alias("goals_against_avg"),
+    )

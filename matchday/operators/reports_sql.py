@@ -329,3 +329,35 @@ SELECT coalesce(p.competition, pg.competition) AS competition, coalesce(p.season
   coalesce(p.team_name, pg.team_name) AS team_name, CAST(p.goals_scored AS BIGINT) AS match_goals,
   pg.player_goals, CAST(p.goals_scored AS BIGINT) - pg.player_goals AS difference
 FROM perf p FULL JOIN pg ON p.competition = pg.competition AND p.season = pg.season AND p.team_name = pg.team_name"""
+
+REFEREE_HOME_BIAS = f"""WITH {FACT_MATCHES_CTE},
+r AS (
+  SELECT competition, season, referee, count(*) AS matches,
+    count(*) FILTER (WHERE result = 'HOME_WIN') AS home_wins
+  FROM fm WHERE referee IS NOT NULL AND referee <> '' GROUP BY ALL
+),
+s AS (
+  SELECT competition, season, count(*) FILTER (WHERE result = 'HOME_WIN') / count(*) AS scope_home_win_share
+  FROM fm GROUP BY ALL
+),
+j AS (
+  SELECT r.*, s.scope_home_win_share, home_wins / matches AS p, 1.96 * 1.96 AS z2, CAST(matches AS DOUBLE) AS n
+  FROM r JOIN s USING (competition, season)
+),
+w AS (
+  SELECT *, (p + z2 / (2 * n)) / (1 + z2 / n) AS center,
+    1.96 * sqrt(p * (1 - p) / n + z2 / (4 * n * n)) / (1 + z2 / n) AS half
+  FROM j
+)
+SELECT competition, season, referee, matches, home_wins, p AS home_win_share, scope_home_win_share,
+  p - scope_home_win_share AS difference, center - half AS ci_low, center + half AS ci_high,
+  scope_home_win_share < center - half OR scope_home_win_share > center + half AS outside
+FROM w"""
+
+TEAM_ROLLING_XG = f"""WITH {_SIDES}
+SELECT raw_id, competition, season, team_name, match_date, CAST(row_number() OVER o AS INTEGER) AS seq,
+  avg(CAST(xg_for AS DOUBLE)) OVER w AS xg_for_avg, avg(CAST(xg_against AS DOUBLE)) OVER w AS xg_against_avg,
+  avg(goals_for) OVER w AS goals_for_avg, avg(goals_against) OVER w AS goals_against_avg
+FROM sidep
+WINDOW o AS (PARTITION BY competition, season, team_name ORDER BY match_date, raw_id),
+  w AS (o ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)"""

@@ -519,3 +519,13 @@ def fact_matches_upsert(spark: SparkSession, folder: str, cut: dt.datetime = UPS
 def match_outcome_model(spark: SparkSession, folder: str) -> DataFrame:
     """Outcome probabilities for each competition's latest season."""
     return Q.match_outcome_model(_matches(spark, folder))
+
+
+def referee_home_bias(spark: SparkSession, folder: str) -> DataFrame:
+    """Referee home-win shares against their scope's, with Wilson intervals."""
+    return R.referee_home_bias(_matches(spark, folder))
+
+
+def team_rolling_xg(spark: SparkSession, folder: str) -> DataFrame:
+    """Five-match rolling xG and goal means per team side."""
+    return R.team_rolling_xg(_matches(spark, folder))

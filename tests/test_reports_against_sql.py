@@ -41,6 +41,8 @@ NAMES = [
     "player_discipline",
     "player_multi_team",
     "player_goal_reconciliation",
+    "referee_home_bias",
+    "team_rolling_xg",
 ]
 
 
