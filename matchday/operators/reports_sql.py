@@ -361,3 +361,28 @@ SELECT raw_id, competition, season, team_name, match_date, CAST(row_number() OVE
 FROM sidep
 WINDOW o AS (PARTITION BY competition, season, team_name ORDER BY match_date, raw_id),
   w AS (o ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)"""
+
+# Poisson outcome sums over goal counts 0..60, exact to double precision for xG below about 20.
+XG_EXPECTED_POINTS = f"""WITH {_SIDES},
+s AS (
+  SELECT row_number() OVER () AS sid, competition, season, team_name, points,
+    CAST(xg_for AS DOUBLE) AS mf, CAST(xg_against AS DOUBLE) AS ma
+  FROM sidep WHERE xg_for IS NOT NULL AND xg_against IS NOT NULL
+),
+k AS (SELECT range AS k FROM range(0, 61)),
+pm AS (
+  SELECT sid, k,
+    CASE WHEN mf = 0 THEN CASE WHEN k = 0 THEN 1.0 ELSE 0.0 END ELSE exp(k * ln(mf) - mf - lgamma(k + 1)) END AS pf,
+    CASE WHEN ma = 0 THEN CASE WHEN k = 0 THEN 1.0 ELSE 0.0 END ELSE exp(k * ln(ma) - ma - lgamma(k + 1)) END AS pa
+  FROM s, k
+),
+cum AS (
+  SELECT sid, k, pf, pa, coalesce(sum(pa) OVER (PARTITION BY sid ORDER BY k ROWS BETWEEN UNBOUNDED PRECEDING
+    AND 1 PRECEDING), 0) AS below
+  FROM pm
+),
+probs AS (SELECT sid, sum(pf * below) AS p_win, sum(pf * pa) AS p_draw FROM cum GROUP BY sid)
+SELECT competition, season, team_name, CAST(count(*) AS INTEGER) AS matches, sum(3 * p_win + p_draw) AS xpts,
+  CAST(sum(points) AS INTEGER) AS points, sum(points) - sum(3 * p_win + p_draw) AS xpts_diff
+FROM s JOIN probs USING (sid)
+GROUP BY competition, season, team_name"""

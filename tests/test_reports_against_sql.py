@@ -43,6 +43,7 @@ NAMES = [
     "player_goal_reconciliation",
     "referee_home_bias",
     "team_rolling_xg",
+    "xg_expected_points",
 ]
 
 
