@@ -131,7 +131,7 @@ def append_matches(
     known = current.select(match_key().alias("_key"))
     new = first.join(known, "_key", "left_anti")
     with_ids = _fresh_ids(new, current.select("id"), ["page_id", "row_no"]).withColumn(
-        "scraped_at", F.lit(loaded_at).cast("timestamp_ntz")
+        "scraped_at", F.lit(loaded_at.isoformat(sep=" ")).cast("timestamp_ntz")
     )
     rows = with_ids.select(*[F.col(f.name).cast(f.dataType) for f in RAW_MATCHES.fields])
     if not rows.isEmpty():
@@ -173,7 +173,7 @@ def append_keyed(
         .select("_key", "r.*")
     )
     new = first.join(current.select(key.alias("_key")), "_key", "left_anti")
-    rows = new.withColumn("scraped_at", F.lit(loaded_at).cast("timestamp_ntz"))
+    rows = new.withColumn("scraped_at", F.lit(loaded_at.isoformat(sep=" ")).cast("timestamp_ntz"))
     rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
     if not rows.isEmpty():
         rows.write.mode("append").parquet(store.path(name))
@@ -264,7 +264,7 @@ def upsert_matches(store: TableStore, raw_matches: DataFrame, cut: dt.datetime,
     deleted.  Only scopes with a change are rewritten, so a second merge of
     the same rows writes nothing.
     """
-    cut_lit = F.lit(cut).cast("timestamp_ntz")
+    cut_lit = F.lit(cut.isoformat(sep=" ")).cast("timestamp_ntz")
     base = W.fact_matches(raw_matches.where(F.col("scraped_at") < cut_lit))
     store.replace(base.withColumn("action", F.lit(None).cast("string")), name, partition_by=SCOPE)
     merge_matches(store, W.fact_matches(raw_matches), name)
