@@ -9,14 +9,11 @@ lands whole in one task.
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from matchday import SCOPE
+from matchday.functions.names import normal_name
 
 AUDIT = ("id", "scraped_at")
 
@@ -46,17 +43,24 @@ def raw_match_dedup(raw: DataFrame) -> DataFrame:
 
     A match with a report link is identified by (competition, season,
     match_url); its greatest id wins, which also removes its copies.  Rows
-    without a link only lose their copies.  Output columns are unchanged.
+    without a link only lose their copies.  Both rules are one grouped
+    aggregation: the group key is the scope and the link, plus every other
+    value column masked to NULL when a link exists, so linked rows group by
+    their link and unlinked rows by all their values (NULLs equal).  One
+    shuffle, combined map-side.
     """
     cols = raw.columns
-    linked = (
-        raw.where(F.col("match_url").isNotNull())
-        .groupBy(*SCOPE, "match_url")
+    linked = F.col("match_url").isNotNull()
+    masked = [
+        F.when(~linked, F.col(c)).alias(f"_k_{c}")
+        for c in value_columns(raw)
+        if c not in (*SCOPE, "match_url")
+    ]
+    return (
+        raw.groupBy(*SCOPE, "match_url", *masked)
         .agg(F.max_by(F.struct(*cols), "id").alias("row"))
         .select("row.*")
     )
-    unlinked = drop_copies(raw.where(F.col("match_url").isNull()))
-    return linked.unionByName(unlinked).select(*cols)
 
 
 def player_lines(raw_players: DataFrame) -> DataFrame:
@@ -121,20 +125,6 @@ def raw_match_anomalies(raw: DataFrame) -> DataFrame:
     )
 
 
-def normal_team_name(name: str | None) -> str | None:
-    """NFC, white space trimmed and collapsed, then full Unicode case folding."""
-    if name is None:
-        return None
-    text = unicodedata.normalize("NFC", name)
-    text = " ".join(text.split())
-    return text.casefold()
-
-
-@F.pandas_udf(T.StringType())
-def _normal_name_udf(names: pd.Series) -> pd.Series:
-    return names.map(normal_team_name)
-
-
 def team_name_variants(raw_matches: DataFrame, raw_players: DataFrame, raw_teams: DataFrame) -> DataFrame:
     """Team names that differ only in case, spacing or Unicode form.
 
@@ -154,7 +144,7 @@ def team_name_variants(raw_matches: DataFrame, raw_players: DataFrame, raw_teams
         .where(F.col("text").isNotNull())
         .distinct()
     )
-    norms = texts.withColumn("norm_name", _normal_name_udf("text"))
+    norms = texts.withColumn("norm_name", normal_name("text"))
     shared = norms.groupBy("norm_name").agg(
         F.array_sort(F.collect_list("text")).alias("variants")
     ).where(F.size("variants") >= 2)

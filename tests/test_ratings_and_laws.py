@@ -164,3 +164,33 @@ def test_results_do_not_depend_on_partitioning(spark, folder):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert before == after
+
+
+def test_team_name_variants_against_brute_force(spark, folder):
+    from matchday.functions.names import normal_team_name
+
+    matches = spark.read.parquet(f"{folder}/raw_matches.parquet").select("home_team", "away_team").collect()
+    singles = [
+        r.team
+        for t in ("raw_player_stats", "raw_team_stats")
+        for r in spark.read.parquet(f"{folder}/{t}.parquet").select("team").collect()
+        if r.team is not None
+    ]
+    texts = defaultdict(set)
+    for r in matches:
+        for t in (r.home_team, r.away_team):
+            if t is not None:
+                texts[normal_team_name(t)].add(t)
+    for t in singles:
+        texts[normal_team_name(t)].add(t)
+    shared = {k: sorted(v) for k, v in texts.items() if len(v) >= 2}
+    rows = defaultdict(int)
+    for r in matches:
+        for k in {normal_team_name(t) for t in (r.home_team, r.away_team) if t is not None} & set(shared):
+            rows[k] += 1
+    for t in singles:
+        if normal_team_name(t) in shared:
+            rows[normal_team_name(t)] += 1
+    got = {r.norm_name: (r.variants, r.rows) for r in jobs.team_name_variants(spark, folder).collect()}
+    assert got == {k: (v, rows[k]) for k, v in shared.items()}
+    assert got
