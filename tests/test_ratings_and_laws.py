@@ -194,3 +194,35 @@ def test_team_name_variants_against_brute_force(spark, folder):
     got = {r.norm_name: (r.variants, r.rows) for r in jobs.team_name_variants(spark, folder).collect()}
     assert got == {k: (v, rows[k]) for k, v in shared.items()}
     assert got
+
+
+def test_a_hot_repeated_row_counts_once(spark, folder):
+    """One fixture re-loaded a thousand times (made-up copies) changes no result."""
+    raw = spark.read.parquet(f"{folder}/raw_matches.parquet")
+    one = raw.where("match_url IS NOT NULL AND match_date IS NOT NULL AND home_goals IS NOT NULL").orderBy("id").limit(1)
+    top = raw.agg(F.max("id")).first()[0]
+    copies = one.withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(1000)))).withColumn(
+        "id", F.col("k") + top
+    ).drop("k").select(*raw.columns)
+    unlinked = one.withColumn("match_url", F.lit(None).cast("string"))
+    unlinked_copies = unlinked.withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(1000)))).withColumn(
+        "id", F.col("k") + top + 5000
+    ).drop("k").select(*raw.columns)
+    hot = raw.unionByName(copies).unionByName(unlinked).unionByName(unlinked_copies)
+
+    from matchday.operators import analytics as A
+    from matchday.operators import warehouse as W
+
+    def table(rows):
+        facts = W.fact_matches(rows)
+        return sorted(
+            map(tuple, A.team_performance(facts, facts.limit(0).select(
+                "competition", "season", F.col("home_team").alias("team_name"),
+                F.lit(None).cast("decimal(5,2)").alias("possession"), F.lit(None).cast("decimal(6,2)").alias("ppda"),
+            )).drop("team_id").collect()),
+            key=str,
+        )
+
+    with_unlinked = raw.unionByName(unlinked)
+    assert table(hot) == table(with_unlinked)
+    assert W.fact_matches(hot).count() == W.fact_matches(with_unlinked).count()
