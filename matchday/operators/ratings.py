@@ -33,6 +33,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SCOPE = ("competition", "season")
 
+# Elo parameters: starting rating, update factor K and the logistic scale.
 ELO_START = 1500.0
 ELO_K = 20.0
 ELO_SCALE = 400.0
