@@ -147,8 +147,10 @@ def solve_massey(edges: pd.DataFrame) -> pd.DataFrame:
     """Least-squares ratings of one scope from per-pair counts and goal-difference sums.
 
     Minimises sum (r_home - r_away - gd)^2 with each connected group of teams
-    summing to zero: the normal equations are a graph Laplacian, solved per
-    component with one pinned degree of freedom.
+    summing to zero.  The normal equations are a graph Laplacian; each
+    connected component gets its own small dense system (one equation
+    replaced by the zero-sum constraint), so memory follows the largest
+    group of teams that met, not the whole scope.
     """
     teams = sorted(set(edges["home_team"]) | set(edges["away_team"]))
     index = {t: i for i, t in enumerate(teams)}
@@ -160,33 +162,35 @@ def solve_massey(edges: pd.DataFrame) -> pd.DataFrame:
             i = parent[i]
         return i
 
-    for h, a in zip(edges["home_team"], edges["away_team"]):
-        ri, rj = find(index[h]), find(index[a])
+    homes = [index[h] for h in edges["home_team"]]
+    aways = [index[a] for a in edges["away_team"]]
+    for i, j in zip(homes, aways):
+        ri, rj = find(i), find(j)
         if ri != rj:
             parent[ri] = rj
-    groups = {}
+    members = {}
     for i in range(len(teams)):
-        groups.setdefault(find(i), []).append(i)
-
-    n = len(teams)
-    lap = np.zeros((n, n))
-    rhs = np.zeros(n)
-    for h, a, c, gd in zip(edges["home_team"], edges["away_team"], edges["n"], edges["gd"]):
-        i, j = index[h], index[a]
-        lap[i, i] += c
-        lap[j, j] += c
-        lap[i, j] -= c
-        lap[j, i] -= c
-        rhs[i] += gd
-        rhs[j] -= gd
-    ratings = np.zeros(n)
-    for members in groups.values():
-        idx = np.array(members)
-        sub = lap[np.ix_(idx, idx)].copy()
-        b = rhs[idx].copy()
-        sub[0, :] = 1.0  # replace one equation by "ratings sum to zero"
-        b[0] = 0.0
-        ratings[idx] = np.linalg.solve(sub, b)
+        members.setdefault(find(i), []).append(i)
+    local = {}
+    for group in members.values():
+        for k, i in enumerate(group):
+            local[i] = k
+    systems = {root: (np.zeros((len(g), len(g))), np.zeros(len(g))) for root, g in members.items()}
+    for i, j, c, gd in zip(homes, aways, edges["n"], edges["gd"]):
+        lap, rhs = systems[find(i)]
+        a, b = local[i], local[j]
+        lap[a, a] += c
+        lap[b, b] += c
+        lap[a, b] -= c
+        lap[b, a] -= c
+        rhs[a] += gd
+        rhs[b] -= gd
+    ratings = np.zeros(len(teams))
+    for root, group in members.items():
+        lap, rhs = systems[root]
+        lap[0, :] = 1.0  # replace one equation by "ratings sum to zero"
+        rhs[0] = 0.0
+        ratings[np.array(group)] = np.linalg.solve(lap, rhs)
     first = edges.iloc[0]
     return pd.DataFrame(
         {
