@@ -29,6 +29,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from matchday.session import checkpoint_dir
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SCOPE = ("competition", "season")
@@ -202,14 +204,68 @@ def solve_massey(edges: pd.DataFrame) -> pd.DataFrame:
     )
 
 
+def connected_groups(edges: DataFrame) -> DataFrame:
+    """(scope, team_name, group) for teams linked by matches; group is its least team name.
+
+    Minimum-label propagation: every team starts with the least name among
+    itself and its opponents, then takes the least label of its opponents
+    until nothing changes (as many rounds as the widest group's diameter).
+    Each round is a join and an aggregation; its result is checkpointed in
+    the session's checkpoint folder, so the plan never grows with the rounds.
+    """
+    spark = edges.sparkSession
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    checkpoint_dir(spark, fallback=f"{warehouse}/_checkpoints")
+    pairs = edges.select(*SCOPE, F.col("home_team").alias("src"), F.col("away_team").alias("dst"))
+    links = pairs.unionByName(pairs.select(*SCOPE, F.col("dst").alias("src"), F.col("src").alias("dst")))
+    links = links.distinct().checkpoint()
+    labels = (
+        links.groupBy(*SCOPE, "src")
+        .agg(F.least(F.first("src"), F.min("dst")).alias("group"))
+        .withColumnRenamed("src", "team_name")
+        .checkpoint()
+    )
+    while True:
+        spread = (
+            links.join(labels.withColumnRenamed("team_name", "src"), [*SCOPE, "src"])
+            .groupBy(*SCOPE, F.col("dst").alias("team_name"))
+            .agg(F.min("group").alias("_offer"))
+        )
+        updated = (
+            labels.join(spread, [*SCOPE, "team_name"], "left")
+            .select(*SCOPE, "team_name", F.least("group", F.coalesce("_offer", "group")).alias("group"))
+            .checkpoint()
+        )
+        changed = (
+            updated.join(labels.withColumnRenamed("group", "_before"), [*SCOPE, "team_name"])
+            .where(F.col("group") != F.col("_before"))
+            .limit(1)
+            .count()
+        )
+        labels = updated
+        if changed == 0:
+            return labels
+
+
 def massey_ratings(matches: DataFrame) -> DataFrame:
-    """Massey ratings from goal differences per scope, with each team's match count."""
+    """Massey ratings from goal differences per scope, with each team's match count.
+
+    Matches are reduced to one row per ordered team pair, the pairs are split
+    into connected groups of teams, and each group's small least-squares
+    system is solved on its own: no task ever holds more than one group.
+    """
     scored = matches.where(F.col("home_goals").isNotNull() & F.col("away_goals").isNotNull())
-    edges = scored.groupBy(*SCOPE, "home_team", "away_team").agg(
-        F.count("*").cast("double").alias("n"),
-        F.sum(F.col("home_goals") - F.col("away_goals")).cast("double").alias("gd"),
+    edges = (
+        scored.groupBy(*SCOPE, "home_team", "away_team")
+        .agg(
+            F.count("*").cast("double").alias("n"),
+            F.sum(F.col("home_goals") - F.col("away_goals")).cast("double").alias("gd"),
+        )
+        .checkpoint()
     )
-    ratings = edges.groupBy(*SCOPE).applyInPandas(solve_massey, MASSEY_SCHEMA)
+    groups = connected_groups(edges)
+    keyed = edges.join(groups.withColumnRenamed("team_name", "home_team"), [*SCOPE, "home_team"])
+    ratings = keyed.groupBy(*SCOPE, "group").applyInPandas(solve_massey, MASSEY_SCHEMA)
     counts = (
         scored.select(*SCOPE, F.explode(F.array("home_team", "away_team")).alias("team_name"))
         .groupBy(*SCOPE, "team_name")
