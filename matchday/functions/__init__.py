@@ -7,7 +7,6 @@ from matchday.functions.columns import (
     exact_mean,
     exact_pct,
     key_text,
-    nullable_sum,
     parse_decimal,
     parse_int,
     pct,
@@ -22,7 +21,6 @@ __all__ = [
     "exact_mean",
     "exact_pct",
     "key_text",
-    "nullable_sum",
     "parse_decimal",
     "parse_int",
     "pct",

@@ -67,11 +67,6 @@ def parse_decimal(c: Column | str, precision: int = 5, scale: int = 2) -> Column
     return F.when(c.rlike(NUMBER_TEXT), F.round(value, scale).try_cast(f"decimal({precision},{scale})"))
 
 
-def nullable_sum(c: Column | str) -> Column:
-    """SUM that skips NULLs and is NULL when every value is NULL (SQL semantics)."""
-    return F.sum(_col(c))
-
-
 def _as_dec(c: Column) -> Column:
     return c.cast("decimal(20,0)")
 

@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 
 from matchday import SCOPE
 from matchday.functions import exact_mean, exact_pct
-from matchday.operators.warehouse import known_team_lines, player_combinations, player_key, team_key
+from matchday.operators.warehouse import (
+    known_team_lines,
+    player_combinations,
+    player_key,
+    season_team_stats,
+    team_key,
+)
 
 
 def outcome_points(outcome: str = "outcome"):
@@ -166,7 +172,7 @@ def win_factors(matches: DataFrame, team_facts: DataFrame) -> DataFrame:
         F.lit(True).alias("_linked"),
         *[F.col(c).alias(f"_l_{c}") for c in stat_cols],
     )
-    season = team_facts.where(F.col("match_url").isNull()).select(
+    season = season_team_stats(team_facts).select(
         *SCOPE, "team_name", *[F.col(c).alias(f"_s_{c}") for c in stat_cols]
     )
     joined = (
@@ -343,7 +349,7 @@ PROFILE_METRICS = (
 
 def team_profile(performance: DataFrame, team_facts: DataFrame) -> DataFrame:
     """League table rows joined with each team's season stats line (inner)."""
-    season = team_facts.where(F.col("match_url").isNull()).select(
+    season = season_team_stats(team_facts).select(
         *SCOPE, "team_name", "shots", "shots_on_target", "fouls", "offsides", "deep_completions", "shot_accuracy"
     )
     return performance.join(season, [*SCOPE, "team_name"]).select(

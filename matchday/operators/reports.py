@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from matchday import SCOPE
 from matchday.functions import INT_TEXT, pct
 from matchday.operators.analytics import match_summary, sides
+from matchday.operators.warehouse import season_team_stats
 
 HOME_WIN, AWAY_WIN, DRAW = "HOME_WIN", "AWAY_WIN", "DRAW"
 
@@ -511,7 +512,7 @@ def team_match_log(matches: DataFrame, team_facts: DataFrame, names: Iterable[st
     s = sides(matches)
     if names is not None:
         s = s.where(F.col("team_name").isin(list(names)))
-    season = team_facts.where(F.col("match_url").isNull()).select(
+    season = season_team_stats(team_facts).select(
         *SCOPE, "team_name", "possession", "shots", "shots_on_target", "fouls", "offsides", "shot_accuracy"
     )
     return s.join(season, [*SCOPE, "team_name"]).select(
