@@ -122,13 +122,15 @@ def append_matches(
     """
     appended = store.read(name, like=_raw_match_shape(raw_matches))
     current = raw_matches.unionByName(appended)
+    # Keys carry the scope, so only existing rows of the scraped scopes can clash.
+    scopes = scraped.select(*SCOPE).distinct()
     first = (
         scraped.withColumn("_key", match_key())
         .groupBy("_key")
         .agg(F.min_by(F.struct(*scraped.columns), F.struct("page_id", "row_no")).alias("r"))
         .select("_key", "r.*")
     )
-    known = current.select(match_key().alias("_key"))
+    known = current.join(scopes, list(SCOPE), "left_semi").select(match_key().alias("_key"))
     new = first.join(known, "_key", "left_anti")
     with_ids = _fresh_ids(new, current.select("id"), ["page_id", "row_no"]).withColumn(
         "scraped_at", F.lit(loaded_at.isoformat(sep=" ")).cast("timestamp_ntz")
@@ -172,7 +174,9 @@ def append_keyed(
         .agg(F.min_by(F.struct(*scraped.columns), F.struct(*order_cols)).alias("r"))
         .select("_key", "r.*")
     )
-    new = first.join(current.select(key.alias("_key")), "_key", "left_anti")
+    scopes = scraped.select(*SCOPE).distinct()
+    known = current.join(scopes, list(SCOPE), "left_semi").select(key.alias("_key"))
+    new = first.join(known, "_key", "left_anti")
     rows = new.withColumn("scraped_at", F.lit(loaded_at.isoformat(sep=" ")).cast("timestamp_ntz"))
     rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
     if not rows.isEmpty():
@@ -267,13 +271,22 @@ def upsert_matches(store: TableStore, raw_matches: DataFrame, cut: dt.datetime,
     cut_lit = F.lit(cut.isoformat(sep=" ")).cast("timestamp_ntz")
     base = W.fact_matches(raw_matches.where(F.col("scraped_at") < cut_lit))
     store.replace(base.withColumn("action", F.lit(None).cast("string")), name, partition_by=SCOPE)
-    merge_matches(store, W.fact_matches(raw_matches), name)
+    # Matches are identified within their scope, so only scopes with later loads can change.
+    touched = raw_matches.where(F.col("scraped_at") >= cut_lit).select(*SCOPE).distinct()
+    merged = W.fact_matches(raw_matches.join(touched, list(SCOPE), "left_semi"))
+    merge_matches(store, merged, name, touched)
     return store.read(name).withColumn("action", F.coalesce("action", F.lit("kept")))
 
 
-def merge_matches(store: TableStore, merged: DataFrame, name: str) -> None:
-    """Merge a complete match fact into the stored one in place (see ``upsert_matches``)."""
+def merge_matches(store: TableStore, merged: DataFrame, name: str, scopes: DataFrame | None = None) -> None:
+    """Merge a match fact into the stored one in place (see ``upsert_matches``).
+
+    ``merged`` is the complete fact of ``scopes`` (of every scope when
+    ``scopes`` is None); stored rows of other scopes are left untouched.
+    """
     stored = store.read(name)
+    if scopes is not None:
+        stored = stored.join(scopes, list(SCOPE), "left_semi")
     values = [c for c in W.FACT_MATCH_COLUMNS if c not in ("match_id", "raw_id", "date_id", "home_team_id", "away_team_id")]
 
     def identity(df):
@@ -296,7 +309,13 @@ def merge_matches(store: TableStore, merged: DataFrame, name: str) -> None:
     if not vanished.isEmpty():
         # A whole scope lost all its rows: partitions cannot be emptied by a
         # dynamic overwrite, so the table is rewritten as a whole.
-        store.replace(_staged(store, result), name, partition_by=SCOPE)
+        others = store.read(name)
+        if scopes is not None:
+            others = others.join(scopes, list(SCOPE), "left_anti")
+            full = others.unionByName(result)
+        else:
+            full = result
+        store.replace(_staged(store, full), name, partition_by=SCOPE)
         return
     touched = result.join(changed, list(SCOPE), "left_semi")
     store.replace_scopes(_staged(store, touched), name)
