@@ -17,7 +17,7 @@ ORDER = 6
 #: N-grams, and words sent to every task, are kept from this share of the corpus; so there are at most 1/share of each length.
 GRAM_SHARE, WORD_SHARE = 5e-7, 1e-6
 #: Bytes of a text that one lane of the traversal reads, and bytes read by all lanes together.
-LANE, TOGETHER = 1024, 1 << 22
+LANE, TOGETHER = 256, 1 << 20
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\0", b"abcdefghijklmnopqrstuvwxyz\1")
 _START = b"\0" * (ORDER - 1)
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
