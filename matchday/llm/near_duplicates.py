@@ -143,10 +143,11 @@ def similarity(one: str, other: str, weights) -> Column:
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key`` and ``class_id`` (the smallest key of the document's class) for every row.
 
-    Documents of equal words form one node.  Nodes that share a band are
-    compared with the band's smallest node; those that do not end up in its class are
-    then compared with the rest of the band, so no link is lost and no
-    group is expanded into all its pairs.  Classes are the connected
+    Documents of equal words form one node.  In each turn every band compares
+    its nodes with one of them, its best connected one, which a group of copies
+    has most in common with; so the work grows with the nodes, not with
+    their pairs.  The next turn takes a node outside the classes of those
+    before it, until a turn finds no more links.  Classes are the connected
     components of the links.  A text without words, or a null key, is alone;
     rows of one key count as one document.
     """
@@ -157,39 +158,40 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     nodes = staged(nodes, "nodes")
     bands = signs.join(nodes, (F.col("id") == F.col("node")) & (signs["content"] == nodes["content"]), "left_semi")
     bands = bands.select(F.col("id").alias("node"), F.explode(F.array_distinct("bands")).alias("band"))
-    firsts = bands.groupBy("band").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    members = staged(bands.join(firsts, "band"), "bands")
-
-    def compared(pairs: DataFrame) -> DataFrame:
+    bands = staged(bands, "bands")
+    shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    members = staged(bands.join(shared, "band"), "members")
+    # A node's score is the number of nodes in its bands: the original of many copies is in the most common bands.
+    scores = members.groupBy("node").agg(F.sum("n").alias("score"))
+    members = staged(members.drop("n").join(scores, "node").withColumns({"own": F.col("node"), "open": F.lit(True)}), "members")
+
+    def near(pairs: DataFrame) -> DataFrame:
         needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
         texts = staged(rows.join(needed, "id", "left_semi"), "texts")
         both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
         both = both.select("a", "b", similarity("text_a", "text_b", weights).alias("s"))
         # Rarity weights can lower the similarity by a small factor; that much is allowed for, and the plain one decides.
-        near = (F.col("s.weighted") >= SIMILARITY / (1 + RARITY)) & (F.col("s.plain") >= SIMILARITY)
-        return staged(both.select("a", "b", (1 - F.col("s.plain")).alias("distance"), near.alias("near")), "compared")
-
-    limit = 1 - SIMILARITY + 1e-9
-    near_first = compared(members.where("node <> first").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct())
-    links = near_first.where("near").select("a", "b")
-    classes = components(links)
-
-    # Nodes outside the class of their band's first node may still be near to other nodes of the band.  The distance is a
-    # metric, so both distances to the first node must be alike.
-    known = members.join(near_first.toDF("node", "first", "distance", "near"), ["node", "first"], "left")
-    known = known.join(classes.toDF("node", "own"), "node", "left").join(classes.toDF("first", "firsts"), "first", "left")
-    known = known.select(
-        "band", "node", F.coalesce("distance", F.lit(0.0)).alias("distance"), F.coalesce("own", "node").alias("own"),
-        F.coalesce("firsts", "first").alias("firsts"),
-    )
-    known = staged(known, "members")
-    apart = known.where("own <> firsts").alias("x")
-    others = known.where("node <> firsts").alias("y").join(apart.select("band").distinct(), "band", "left_semi").alias("y")
-    alike = F.abs(F.col("x.distance") - F.col("y.distance")) <= limit
-    pairs = apart.join(others, (F.col("x.band") == F.col("y.band")) & (F.col("x.own") != F.col("y.own")) & alike)
-    pairs = pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
-    more = compared(staged(pairs, "pairs")).where("near").select("a", "b")
-    classes = components(links.union(more))
+        return both.where((F.col("s.weighted") >= SIMILARITY / (1 + RARITY)) & (F.col("s.plain") >= SIMILARITY)).select("a", "b")
+
+    links = compared = None
+    while True:
+        best = members.where("open").groupBy("band").agg(F.max(F.struct("score", -F.col("node"), "own")).alias("hub"))
+        best = best.select("band", (-F.col("hub.col2")).alias("hub"), F.col("hub.own").alias("hub_own"))
+        pairs = members.join(best, "band").where("own <> hub_own").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
+        if compared is not None:
+            pairs = pairs.join(compared, ["a", "b"], "left_anti")
+        pairs = staged(pairs, "pairs")
+        found = staged(near(pairs), "links")
+        links = found if links is None else links.union(found)
+        compared = pairs if compared is None else compared.union(pairs)
+        classes = staged(components(links), "classes")
+        if found.isEmpty():
+            break
+        # Nodes in the class of a band's hub have been reached; others may still be near to one another.
+        hubs = best.join(classes.toDF("hub", "c"), "hub", "left").select("band", F.coalesce("c", "hub_own").alias("hub_own"))
+        known = members.drop("own").join(classes.toDF("node", "own"), "node", "left").withColumn("own", F.coalesce("own", "node"))
+        known = known.join(hubs, "band", "left").withColumn("open", F.col("open") & F.coalesce(F.col("own") != F.col("hub_own"), F.lit(False)))
+        members = staged(known.select(*members.columns), "members")
 
     named = nodes.join(classes, "node", "left").select(F.col("content").alias("c"), F.coalesce("component", "node").alias("class"))
     found = signs.join(named, (F.col("content") == F.col("c")) & F.col("id").isNotNull(), "left")
