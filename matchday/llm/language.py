@@ -81,7 +81,7 @@ class LanguageModels:
         self.letters = letter_table()
         self.limits = np.full((2, len(self.names)), np.inf)
         self.gram, self.p, self.back = [np.zeros(1, np.uint64)], [np.full((1, len(self.names)), -np.log(5000.0))], []
-        for k in range(ORDER + 1):
+        for k in range(ORDER + 1 if self.names else 0):
             if k:
                 parts = [np.concatenate([fitted[n][k][x] for n in self.names]) for x in ("gram", "first", "last")]
                 gram, at = np.unique(parts[0], return_index=True)
