@@ -97,18 +97,13 @@ def load_analytics(store: TableStore, raw_players: DataFrame, raw_matches: DataF
 
 
 def _fresh_ids(rows: DataFrame, existing_ids: DataFrame, order_cols: list[str]) -> DataFrame:
-    """Ids above every existing id, increasing in ``order_cols`` order, no shuffle.
+    """Ids above every existing id, increasing in ``order_cols`` order.
 
-    Only the current maximum id (one number) reaches the driver.
-
-    ``order_cols`` are (page_id, row_no); the id is ``max_id + 1 + page_id *
-    1e6 + row_no``, unique because a page has fewer than a million rows.
+    Only the current maximum id (one number) reaches the driver.  Ids have
+    gaps, so pages may have any number of rows and page ids any size.
     """
     top = existing_ids.agg(F.coalesce(F.max("id"), F.lit(0)).alias("top")).first()["top"]
-    page, row = order_cols
-    return rows.withColumn(
-        "id", (F.lit(int(top)) + 1 + F.col(page).cast("bigint") * 1_000_000 + F.col(row).cast("bigint")).cast("bigint")
-    )
+    return rows.orderBy(*order_cols).withColumn("id", F.lit(int(top)).cast("bigint") + 1 + F.monotonically_increasing_id())
 
 
 def append_matches(

@@ -22,6 +22,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from matchday import SCOPE
 from matchday.session import checkpoint_dir
@@ -43,7 +44,13 @@ class TableStore:
         """Write ``df`` to the scratch area and read it back: the result has no lineage."""
         path = f"{self.scratch_root}/{name}"
         df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        return self._stored(path)
+
+    def _stored(self, path: str) -> DataFrame:
+        """The files under ``path``; scope columns are strings even where they are folder names like season=2023."""
+        found = self.spark.read.parquet(path).schema
+        fields = [StructField(f.name, StringType()) if f.name in SCOPE else f for f in found.fields]
+        return self.spark.read.schema(StructType(fields)).parquet(path)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -64,7 +71,7 @@ class TableStore:
     def read(self, name: str, like: DataFrame | None = None) -> DataFrame:
         """The stored table; an empty frame shaped like ``like`` when none is stored."""
         if self.exists(name):
-            return self.spark.read.parquet(self.path(name))
+            return self._stored(self.path(name))
         if like is None:
             raise FileNotFoundError(self.path(name))
         return like.limit(0)
@@ -87,7 +94,7 @@ class TableStore:
     def insert_new(self, df: DataFrame, name: str, key: list[str]) -> None:
         """Append rows of ``df`` whose key is not stored yet (NULL-safe key match)."""
         if self.exists(name):
-            stored = self.spark.read.parquet(self.path(name)).select(*key)
+            stored = self._stored(self.path(name)).select(*key)
             cond = [df[k].eqNullSafe(stored[k]) for k in key]
             df = df.join(stored, cond, "left_anti")
         df.write.mode("append").parquet(self.path(name))
