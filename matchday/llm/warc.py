@@ -19,6 +19,8 @@ FILE_BYTES = 32 << 20
 _END = b"\r\n\r\n"
 _VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 _MEMBER = b"\x1f\x8b\x08"
+#: Compressed bytes that are read at once.
+_STEP = 1 << 16
 
 
 def _lines(*lines: Column | str) -> Column:
@@ -70,7 +72,7 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str =
         block,
     )
     per_file = max(1, FILE_BYTES * n // max(size or 0, n, 1))
-    rows.select(record.alias("value")).write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", per_file).text(path)
+    rows.select(record.alias("value")).write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", per_file).option("compression", "gzip").text(path)
 
 
 def _digest_fails(expected: str, data: bytes) -> bool:
@@ -109,6 +111,27 @@ def _record(data: bytes, start: int) -> tuple[int, dict[str, str], bytes] | str:
     return end + len(_END), headers, payload
 
 
+def _member(data: bytes, start: int) -> tuple[int, list] | str:
+    """End and records of the gzip member at ``start``, or what is wrong with it.
+
+    Of a damaged member, the sound records before the damage are kept; it ends where the next one may begin.
+    """
+    member, parts, at, wrong = zlib.decompressobj(31), [], start, "member is cut off"
+    try:
+        while at < len(data) and not member.eof:
+            parts.append(member.decompress(data[at : at + _STEP]))
+            at += _STEP
+    except zlib.error as e:
+        wrong = str(e)
+    found = list(records(b"".join(parts)))
+    if all(headers is None for _, _, headers, _ in found):
+        return wrong if not member.eof else "member without a sound record"
+    if member.eof:
+        return min(at, len(data)) - len(member.unused_data), found
+    following = data.find(_MEMBER, start + 1)
+    return following if following > 0 else len(data), found
+
+
 def records(data: bytes) -> Iterator[tuple[int, int, dict[str, str] | None, bytes | str]]:
     """Offset, length, headers and payload of every sound record; for every gap no headers, and what was wrong.
 
@@ -120,13 +143,7 @@ def records(data: bytes) -> Iterator[tuple[int, int, dict[str, str] | None, byte
     next_at = {b"WARC/1.": -1, _MEMBER: -1}
     while at < len(data):
         if data.startswith(_MEMBER, at):
-            try:
-                member = zlib.decompressobj(31)
-                inner = list(records(member.decompress(memoryview(data)[at:])))
-                end = len(data) - len(member.unused_data)
-                found = "member without a sound record" if not member.eof or all(h is None for _, _, h, _ in inner) else (end, inner)
-            except zlib.error as e:
-                found = str(e)
+            found = _member(data, at)
         else:
             found = _record(data, at)
             if not isinstance(found, str):
@@ -143,6 +160,7 @@ def records(data: bytes) -> Iterator[tuple[int, int, dict[str, str] | None, byte
             yield gap, at - gap, None, wrong
             gap = None
         end, inner = found
+        # Records of one member, and gaps in it, share the member's place.
         yield from ((at, end - at, headers, payload) for _, _, headers, payload in inner)
         at = end
     if gap is not None:
@@ -176,7 +194,7 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = True) ->
                 held, size = [], 0
                 for found in records(content.as_py()):
                     held.append(row(file.as_py(), *found)[:kept])
-                    size += found[1]
+                    size += len(found[3])
                     if size > FILE_BYTES:
                         yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*held), types)], names[:kept])
                         held, size = [], 0

@@ -142,6 +142,10 @@ def test_damaged_archives_lose_only_the_damaged_bytes(spark, tmp_path):
     members = [gzip.compress(record(i)) for i in range(4)]
     members[1] = members[1][:20] + b"\0\0\0" + members[1][23:]
     assert [h and h["warc-record-id"] for _, _, h, _ in warc.records(b"".join(members))] == ["0", None, "2", "3"]
+    noise = random.Random(1).randbytes(200_000).hex().encode()
+    whole = gzip.compress(record(1) + b"WARC/1.0\r\nWARC-Record-ID: 2\r\nContent-Length: 400000\r\n\r\n" + noise + b"\r\n\r\n" + record(3))
+    found = list(warc.records(whole[:150_000] + gzip.compress(record(4))))
+    assert [h["warc-record-id"] for _, _, h, _ in found if h] == ["1", "4"] and any(h is None for _, _, h, _ in found)
 
 
 def test_packing_keeps_every_token_and_fills_sequences(spark):
