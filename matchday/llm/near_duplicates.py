@@ -17,8 +17,17 @@ from matchday.llm.words import WordHasher, chunks, encoded, mixed, windows
 
 #: Words in a shingle, and the weighted Jaccard similarity from which documents count as near duplicates.
 SHINGLE, SIMILARITY = 5, 0.8
-#: Samples per band and bands: a pair of similarity 0.8 shares no band once in 4,600 times, one of 0.3 seven times in eight.
-SAMPLES, BANDS = 4, 16
+#: Samples of a text, and samples per band.
+SAMPLES, WIDTH = 64, 5
+#: Samples of each band, from three random orders of all samples: a pair of similarity 0.8 shares no band once in
+#: 15,000 times, one of 0.3 eleven times in twelve.
+BANDS = np.concatenate([np.random.default_rng(i).permutation(SAMPLES)[: SAMPLES // WIDTH * WIDTH].reshape(-1, WIDTH) for i in range(3)])
+#: Samples in which a sketch may differ: a pair of similarity 0.8 differs in more once in 100,000 times.
+DIFFERENT = 27
+#: Parts of the nodes that meet all others of a band, one turn after the other: one in so many of those that are left.
+TURNS = (64, 8, 1)
+#: Tasks that share the documents compared with one hub.
+SALTS = 256
 #: Slots of the document-frequency sketch; shingles share slots, so its size is fixed.
 SLOTS = 1 << 18
 #: Extra weight of the rarest shingles.  Copies make all that they share frequent, so a stronger weight would hide them.
@@ -73,7 +82,7 @@ def samples(found: np.ndarray, weight: np.ndarray) -> np.ndarray:
     distribution and b from 0 to 1 by hash alone; the least c / exp(r (t - b + 1))
     with t = floor(log(weight) / r + b) wins, and the sample is the shingle and t.
     """
-    keys = mixed(np.arange(1, SAMPLES * BANDS + 1, dtype=np.uint64))
+    keys = mixed(np.arange(1, SAMPLES + 1, dtype=np.uint64))
     best, chosen = np.full(len(keys), np.inf, np.float32), np.zeros(len(keys), np.uint64)
     part, unit = np.uint64(0xFFFFFF), np.float32(2.0**-24)
     for a in range(0, len(found), _BLOCK):
@@ -96,7 +105,13 @@ def samples(found: np.ndarray, weight: np.ndarray) -> np.ndarray:
 
 
 def signed(text: str, weights) -> Column:
-    """Struct of ``content`` (digest of the words) and ``bands``; both null for a text without words."""
+    """Struct of ``content`` (digest of the words), ``size`` (distinct shingles), ``sketch`` and ``bands``.
+
+    The sketch keeps four bits of every sample, one plane of 64 bits each.  All
+    fields are null for a text without words.
+    """
+    order = mixed(np.arange(1, WIDTH + 1, dtype=np.uint64))
+    salt = mixed(np.arange(1, len(BANDS) + 1, dtype=np.uint64))
 
     def sign(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         hasher = WordHasher()
@@ -105,94 +120,132 @@ def signed(text: str, weights) -> Column:
             for a, b in chunks(data):
                 for t, (found, counts) in zip(data[a:b], shingles(data[a:b], hasher), strict=True):
                     if not len(found):
-                        rows.append((None, None))
+                        rows.append((None, None, None, None))
                         continue
-                    own = samples(found, weighted(found, counts, weights.value)).reshape(BANDS, SAMPLES)
-                    bands = mixed((own * mixed(np.arange(1, SAMPLES + 1, dtype=np.uint64))).sum(axis=1))
-                    rows.append((hashlib.blake2b(b" ".join(t.split()), digest_size=16).digest(), bands.view(np.int64)))
-            yield pd.DataFrame(rows, columns=["content", "bands"], dtype=object)
+                    own = samples(found, weighted(found, counts, weights.value))
+                    bands = mixed((own[BANDS] * order).sum(axis=1) + salt)
+                    planes = np.packbits([(own >> np.uint64(i) & np.uint64(1)).astype(bool) for i in range(4)], axis=1)
+                    content = hashlib.blake2b(b" ".join(t.split()), digest_size=16).digest()
+                    rows.append((content, len(found), planes.view(np.int64).ravel(), bands.view(np.int64)))
+            yield pd.DataFrame(rows, columns=["content", "size", "sketch", "bands"], dtype=object)
+
+    return F.pandas_udf(sign, "content binary, size long, sketch array<long>, bands array<long>")(text)
 
-    return F.pandas_udf(sign, "content binary, bands array<long>")(text)
 
+def may_be_near(one: str, other: str) -> Column:
+    """False for two nodes whose sizes or sketches rule out the similarity asked for."""
+    x, y = (lambda c: F.col(f"{one}.{c}")), (lambda c: F.col(f"{other}.{c}"))
+    differ = F.lit(0).cast("long")
+    for i in range(4):
+        differ = differ.bitwiseOR(x("sketch")[i].bitwiseXOR(y("sketch")[i]))
+    sizes = F.least(x("size"), y("size")) >= F.greatest(x("size"), y("size")) * (SIMILARITY - 1e-9)
+    return sizes & (F.bit_count(differ) <= DIFFERENT)
 
-def similarity(one: str, other: str, weights) -> Column:
-    """Struct of the ``weighted`` and the ``plain`` Jaccard similarity of two texts' shingles."""
 
-    def compare(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        hasher, last = WordHasher(), (None, None)
+def near_pairs(pairs: DataFrame, rows: DataFrame, weights) -> DataFrame:
+    """Those of ``pairs`` (``a``, ``hub`` and further long columns) whose texts are near duplicates.
+
+    A hub's text is sent once to each task that compares documents with it, and comes before them.
+    """
+    needed = staged(pairs.select(F.explode(F.array("a", "hub")).alias("id")).distinct(), "needed")
+    texts = staged(rows.join(needed, "id", "left_semi"), "texts")
+    pairs = pairs.withColumn("salt", F.pmod(F.xxhash64("a"), F.lit(SALTS)))
+    hubs = pairs.select(F.col("hub").alias("id"), "salt").distinct().join(texts, "id").withColumnRenamed("id", "hub")
+    both = pairs.join(texts.withColumnRenamed("id", "a"), "a").unionByName(hubs, allowMissingColumns=True)
+    kept = [c for c in pairs.columns if c != "salt"]
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hasher, last, own = WordHasher(), None, []
 
         def weigh(t: bytes) -> tuple[np.ndarray, np.ndarray]:
             found, counts = next(shingles([t], hasher))
             return found, weighted(found, counts, weights.value).astype(float)
 
+        def near(one, other) -> bool:
+            (x, wx), (y, wy) = one, other
+            _, i, j = np.intersect1d(x, y, assume_unique=True, return_indices=True)
+            common = np.minimum(wx[i], wy[j]).sum()
+            # Rarity weights can lower the similarity by a small factor; that much is allowed for, and the plain one decides.
+            enough = common * (1 + RARITY) >= SIMILARITY * (wx.sum() + wy.sum() - common)
+            return bool(enough and len(i) >= SIMILARITY * (len(x) + len(y) - len(i)))
+
         for batch in batches:
-            out = []
-            for a, b in zip(*map(encoded, batch), strict=True):
-                if last[0] != b:  # rows of one group share this text
-                    last = (b, weigh(b))
-                (x, wx), (y, wy) = weigh(a), last[1]
-                _, i, j = np.intersect1d(x, y, assume_unique=True, return_indices=True)
-                common = np.minimum(wx[i], wy[j]).sum()
-                either = len(x) + len(y) - len(i)
-                out.append((common / max(wx.sum() + wy.sum() - common, 1e-9), len(i) / max(either, 1)))
-            yield pd.DataFrame(out, columns=["weighted", "plain"], dtype=float)
+            found = np.zeros(len(batch), bool)
+            is_hub = batch["a"].isna().to_numpy()
+            for k, (group, t) in enumerate(zip(zip(batch["hub"], batch["salt"], strict=True), encoded(batch["text"]), strict=True)):
+                if is_hub[k]:  # rows of one key may hold several texts
+                    own = [*own, weigh(t)] if group == last else [weigh(t)]
+                    last = group
+                else:
+                    x = weigh(t)
+                    found[k] = any(near(x, y) for y in own)
+            yield batch.loc[found, kept]
 
-    return F.pandas_udf(compare, "weighted double, plain double")(one, other)
+    dealt = both.repartition("hub", "salt").sortWithinPartitions("hub", "salt", F.col("a").asc_nulls_first())
+    return dealt.mapInPandas(compare, ", ".join(f"{c} long" for c in kept))
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key`` and ``class_id`` (the smallest key of the document's class) for every row.
 
-    Documents of equal words form one node.  In each turn every band compares
-    its nodes with one of them, its best connected one, which a group of copies
-    has most in common with; so the work grows with the nodes, not with
-    their pairs.  The next turn takes a node outside the classes of those
-    before it, until a turn finds no more links.  Classes are the connected
-    components of the links.  A text without words, or a null key, is alone;
-    rows of one key count as one document.
+    Documents of equal words form one node.  Every band first compares its
+    nodes with one of them, its best connected one, which a group of copies has
+    most in common with; for most bands that is all.  Then the nodes left
+    outside that one's class meet all others of the band, in three turns, so
+    every two nodes of a band are compared or already in one class.  Classes
+    are the connected components of the links.  A text without words, or a null
+    key, is alone; rows of one key count as one document.
     """
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
     weights = docs.sparkSession.sparkContext.broadcast(rarity_weights(rows, "text"))
     signs = staged(rows.select("id", signed("text", weights).alias("s")).select("id", "s.*"), "signatures")
     nodes = signs.where("content is not null and id is not null").groupBy("content").agg(F.min("id").alias("node"))
     nodes = staged(nodes, "nodes")
-    bands = signs.join(nodes, (F.col("id") == F.col("node")) & (signs["content"] == nodes["content"]), "left_semi")
-    bands = bands.select(F.col("id").alias("node"), F.explode(F.array_distinct("bands")).alias("band"))
-    bands = staged(bands, "bands")
+    first = signs.join(nodes, (F.col("id") == F.col("node")) & (signs["content"] == nodes["content"]), "left_semi")
+    bands = staged(first.select(F.col("id").alias("node"), "size", "sketch", F.explode(F.array_distinct("bands")).alias("band")), "bands")
     shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     members = staged(bands.join(shared, "band"), "members")
     # A node's score is the number of nodes in its bands: the original of many copies is in the most common bands.
     scores = members.groupBy("node").agg(F.sum("n").alias("score"))
-    members = staged(members.drop("n").join(scores, "node").withColumns({"own": F.col("node"), "open": F.lit(True)}), "members")
-
-    def near(pairs: DataFrame) -> DataFrame:
-        needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        texts = staged(rows.join(needed, "id", "left_semi"), "texts")
-        both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-        both = both.select("a", "b", similarity("text_a", "text_b", weights).alias("s"))
-        # Rarity weights can lower the similarity by a small factor; that much is allowed for, and the plain one decides.
-        return both.where((F.col("s.weighted") >= SIMILARITY / (1 + RARITY)) & (F.col("s.plain") >= SIMILARITY)).select("a", "b")
-
-    links = compared = None
-    while True:
-        best = members.where("open").groupBy("band").agg(F.max(F.struct("score", -F.col("node"), "own")).alias("hub"))
-        best = best.select("band", (-F.col("hub.col2")).alias("hub"), F.col("hub.own").alias("hub_own"))
-        pairs = members.join(best, "band").where("own <> hub_own").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
+    members = members.drop("n").join(scores, "node").withColumn("own", F.col("node"))
+
+    best = members.groupBy("band").agg(F.max(F.struct("score", -F.col("node"), "node", "size", "sketch")).alias("hub"))
+    best = staged(best.select("band", "hub.node", "hub.size", "hub.sketch", F.col("hub.node").alias("own")), "hubs")
+    members = staged(members.drop("score").join(best.select("band", F.col("own").alias("main")), "band"), "members")
+    members = members.withColumn("open", F.col("node") != F.col("main"))
+    classes, compared = nodes.select("node", F.col("node").alias("own")), None
+    for part in (None, *TURNS):
+        hubs = best if part is None else members.where(F.col("open") & (F.pmod(F.xxhash64("node"), F.lit(part)) == 0))
+        meet = (F.col("m.band") == F.col("h.band")) & (F.col("m.own") != F.col("h.own")) & may_be_near("m", "h")
+        pairs = members.alias("m").join(hubs.alias("h"), meet).select(
+            F.col("m.node").alias("a"), F.col("h.node").alias("hub"), F.col("m.own").alias("own_a"), F.col("h.own").alias("own_hub")
+        )
+        if part == 1:  # all that are left are hubs of one another
+            pairs = pairs.groupBy(F.least("a", "hub").alias("x"), F.greatest("a", "hub").alias("y")).agg(
+                *(F.max_by(c, "hub").alias(c) for c in ("a", "hub", "own_a", "own_hub"))
+            ).drop("x", "y")
+        pairs = pairs.distinct()
         if compared is not None:
-            pairs = pairs.join(compared, ["a", "b"], "left_anti")
+            pairs = pairs.join(compared, ["a", "hub"], "left_anti")
         pairs = staged(pairs, "pairs")
-        found = staged(near(pairs), "links")
-        links = found if links is None else links.union(found)
-        compared = pairs if compared is None else compared.union(pairs)
-        classes = staged(components(links), "classes")
-        if found.isEmpty():
+        compared = pairs.select("a", "hub") if compared is None else compared.union(pairs.select("a", "hub"))
+        links = near_pairs(pairs, rows, weights).select(F.col("own_a").alias("a"), F.col("own_hub").alias("b"))
+        moves = staged(components(links), "moves")
+        classes = _moved(classes, moves, "own")
+        if part == 1:
             break
-        # Nodes in the class of a band's hub have been reached; others may still be near to one another.
-        hubs = best.join(classes.toDF("hub", "c"), "hub", "left").select("band", F.coalesce("c", "hub_own").alias("hub_own"))
-        known = members.drop("own").join(classes.toDF("node", "own"), "node", "left").withColumn("own", F.coalesce("own", "node"))
-        known = known.join(hubs, "band", "left").withColumn("open", F.col("open") & F.coalesce(F.col("own") != F.col("hub_own"), F.lit(False)))
-        members = staged(known.select(*members.columns), "members")
+        members = _moved(_moved(members, moves, "own"), moves, "main")
+        met = F.lit(False) if part is None else F.pmod(F.xxhash64("node"), F.lit(part)) == 0
+        members = members.withColumn("open", F.col("open") & (F.col("own") != F.col("main")) & ~met)
+        members = staged(members, "members")
+        members = members.join(members.where("open").select("band").distinct(), "band", "left_semi")
 
-    named = nodes.join(classes, "node", "left").select(F.col("content").alias("c"), F.coalesce("component", "node").alias("class"))
+    named = nodes.join(classes, "node").select(F.col("content").alias("c"), F.col("own").alias("class"))
     found = signs.join(named, (F.col("content") == F.col("c")) & F.col("id").isNotNull(), "left")
     return found.select(F.col("id").alias(key), F.coalesce("class", "id").alias("class_id"))
+
+
+def _moved(df: DataFrame, moves: DataFrame, column: str) -> DataFrame:
+    """``df`` with the classes in ``column`` replaced by those that they have become part of."""
+    moved = df.join(moves.select(F.col("node").alias("_old"), F.col("component").alias("_new")), F.col(column) == F.col("_old"), "left")
+    return moved.withColumn(column, F.coalesce("_new", column)).drop("_old", "_new")
