@@ -26,8 +26,10 @@ BANDS = np.concatenate([np.random.default_rng(i).permutation(SAMPLES)[: SAMPLES
 DIFFERENT = 27
 #: Parts of the nodes that meet all others of a band, one turn after the other: one in so many of those that are left.
 TURNS = (64, 8, 1)
-#: Tasks that share the documents compared with one hub.
-SALTS = 256
+#: Groups that the documents compared with one hub are split into, and groups of hubs.
+SALTS, HUB_SALTS = 256, 16
+#: Bytes of text whose shingles a task keeps for the next comparison.
+KEPT = 1 << 23
 #: Slots of the document-frequency sketch; shingles share slots, so its size is fixed.
 SLOTS = 1 << 18
 #: Extra weight of the rarest shingles.  Copies make all that they share frequent, so a stronger weight would hide them.
@@ -133,13 +135,40 @@ def signed(text: str, weights) -> Column:
 
 
 def may_be_near(one: str, other: str) -> Column:
-    """False for two nodes whose sizes or sketches rule out the similarity asked for."""
+    """False for two nodes whose counts of shingles or sketches rule out the similarity asked for.
+
+    Two texts have at most as many shingles in common as either has that others hold too (``common``).
+    """
     x, y = (lambda c: F.col(f"{one}.{c}")), (lambda c: F.col(f"{other}.{c}"))
     differ = F.lit(0).cast("long")
     for i in range(4):
         differ = differ.bitwiseOR(x("sketch")[i].bitwiseXOR(y("sketch")[i]))
-    sizes = F.least(x("size"), y("size")) >= F.greatest(x("size"), y("size")) * (SIMILARITY - 1e-9)
-    return sizes & (F.bit_count(differ) <= DIFFERENT)
+    least = (x("size") + y("size")) * (SIMILARITY / (1 + SIMILARITY) - 1e-9)
+    return (F.least(x("common"), y("common")) >= least) & (F.bit_count(differ) <= DIFFERENT)
+
+
+def texts_of(ids: DataFrame, rows: DataFrame) -> DataFrame:
+    """The ``rows`` whose id is one of ``ids``; few ids are sent to the texts, and not the other way round."""
+    return staged(rows.join(staged(ids.toDF("id").distinct(), "needed"), "id", "left_semi"), "texts")
+
+
+def unique_shingles(texts: DataFrame) -> DataFrame:
+    """``node`` and ``alone``: how many shingles of each id's text no other text holds.
+
+    An id with several rows is left out, since only one of its texts is the node.
+    """
+
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hasher = WordHasher()
+        for batch in batches:
+            data, ids = encoded(batch["text"]), batch["id"].to_numpy()
+            for a, b in chunks(data):
+                found = [x for x, _ in shingles(data[a:b], hasher)]
+                yield pd.DataFrame({"id": np.repeat(ids[a:b], [len(x) for x in found]), "shingle": np.concatenate(found).view(np.int64)})
+
+    held = texts.mapInPandas(split, "id long, shingle long").groupBy("shingle").agg(F.count("*").alias("n"), F.min("id").alias("node"))
+    several = texts.groupBy(F.col("id").alias("node")).count().where("count > 1")
+    return held.where("n = 1").groupBy("node").agg(F.count("*").alias("alone")).join(several, "node", "left_anti")
 
 
 def near_pairs(pairs: DataFrame, rows: DataFrame, weights) -> DataFrame:
@@ -147,19 +176,25 @@ def near_pairs(pairs: DataFrame, rows: DataFrame, weights) -> DataFrame:
 
     A hub's text is sent once to each task that compares documents with it, and comes before them.
     """
-    needed = staged(pairs.select(F.explode(F.array("a", "hub")).alias("id")).distinct(), "needed")
-    texts = staged(rows.join(needed, "id", "left_semi"), "texts")
+    texts = texts_of(pairs.select(F.explode(F.array("a", "hub"))), rows)
     pairs = pairs.withColumn("salt", F.pmod(F.xxhash64("a"), F.lit(SALTS)))
     hubs = pairs.select(F.col("hub").alias("id"), "salt").distinct().join(texts, "id").withColumnRenamed("id", "hub")
     both = pairs.join(texts.withColumnRenamed("id", "a"), "a").unionByName(hubs, allowMissingColumns=True)
     kept = [c for c in pairs.columns if c != "salt"]
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hasher, last, own = WordHasher(), None, []
+        hasher, last, own, known, held = WordHasher(), None, [], {}, 0
 
         def weigh(t: bytes) -> tuple[np.ndarray, np.ndarray]:
-            found, counts = next(shingles([t], hasher))
-            return found, weighted(found, counts, weights.value).astype(float)
+            nonlocal held
+            if t not in known:
+                if held > KEPT:
+                    known.clear()
+                    held = 0
+                held += len(t)
+                found, counts = next(shingles([t], hasher))
+                known[t] = found, weighted(found, counts, weights.value).astype(float)
+            return known[t]
 
         def near(one, other) -> bool:
             (x, wx), (y, wy) = one, other
@@ -181,7 +216,7 @@ def near_pairs(pairs: DataFrame, rows: DataFrame, weights) -> DataFrame:
                     found[k] = any(near(x, y) for y in own)
             yield batch.loc[found, kept]
 
-    dealt = both.repartition("hub", "salt").sortWithinPartitions("hub", "salt", F.col("a").asc_nulls_first())
+    dealt = both.repartition("salt", F.pmod(F.xxhash64("hub"), F.lit(HUB_SALTS))).sortWithinPartitions("hub", "salt", F.col("a").asc_nulls_first())
     return dealt.mapInPandas(compare, ", ".join(f"{c} long" for c in kept))
 
 
@@ -192,8 +227,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     nodes with one of them, its best connected one, which a group of copies has
     most in common with; for most bands that is all.  Then the nodes left
     outside that one's class meet all others of the band, in three turns, so
-    every two nodes of a band are compared or already in one class.  Classes
-    are the connected components of the links.  A text without words, or a null
+    every two nodes of a band are compared or already in one class.  Nodes with
+    too many shingles of their own to be near any other are left out before.
+    Classes are the connected components of the links.  A text without words, or a null
     key, is alone; rows of one key count as one document.
     """
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
@@ -207,10 +243,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     members = staged(bands.join(shared, "band"), "members")
     # A node's score is the number of nodes in its bands: the original of many copies is in the most common bands.
     scores = members.groupBy("node").agg(F.sum("n").alias("score"))
-    members = members.drop("n").join(scores, "node").withColumn("own", F.col("node"))
+    members = members.drop("n").join(scores, "node").withColumns({"own": F.col("node"), "common": F.col("size")})
 
-    best = members.groupBy("band").agg(F.max(F.struct("score", -F.col("node"), "node", "size", "sketch")).alias("hub"))
-    best = staged(best.select("band", "hub.node", "hub.size", "hub.sketch", F.col("hub.node").alias("own")), "hubs")
+    best = members.groupBy("band").agg(F.max(F.struct("score", -F.col("node"), "node", "size", "common", "sketch")).alias("hub"))
+    best = staged(best.select("band", "hub.node", "hub.size", "hub.common", "hub.sketch", F.col("hub.node").alias("own")), "hubs")
     members = staged(members.drop("score").join(best.select("band", F.col("own").alias("main")), "band"), "members")
     members = members.withColumn("open", F.col("node") != F.col("main"))
     classes, compared = nodes.select("node", F.col("node").alias("own")), None
@@ -239,6 +275,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         members = members.withColumn("open", F.col("open") & (F.col("own") != F.col("main")) & ~met)
         members = staged(members, "members")
         members = members.join(members.where("open").select("band").distinct(), "band", "left_semi")
+        if part is None:
+            rows = texts_of(members.select("node"), rows)
+            members = members.join(unique_shingles(rows), "node", "left")
+            members = members.withColumn("common", F.col("size") - F.coalesce("alone", F.lit(0))).drop("alone")
+            members = staged(members.where(F.col("common") >= F.col("size") * (SIMILARITY - 1e-9)), "members")
 
     named = nodes.join(classes, "node").select(F.col("content").alias("c"), F.col("own").alias("class"))
     found = signs.join(named, (F.col("content") == F.col("c")) & F.col("id").isNotNull(), "left")
