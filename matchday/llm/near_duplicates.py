@@ -253,6 +253,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     for part in (None, *TURNS):
         hubs = best if part is None else members.where(F.col("open") & (F.pmod(F.xxhash64("node"), F.lit(part)) == 0))
         meet = (F.col("m.band") == F.col("h.band")) & (F.col("m.own") != F.col("h.own")) & may_be_near("m", "h")
+        if part is not None:  # every band covers all its pairs, so two nodes need to meet in one only
+            meet &= F.array_min(F.array_intersect("m.bands", "h.bands")) == F.col("m.band")
         pairs = members.alias("m").join(hubs.alias("h"), meet).select(
             F.col("m.node").alias("a"), F.col("h.node").alias("hub"), F.col("m.own").alias("own_a"), F.col("h.own").alias("own_hub")
         )
@@ -279,7 +281,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
             rows = texts_of(members.select("node"), rows)
             members = members.join(unique_shingles(rows), "node", "left")
             members = members.withColumn("common", F.col("size") - F.coalesce("alone", F.lit(0))).drop("alone")
-            members = staged(members.where(F.col("common") >= F.col("size") * (SIMILARITY - 1e-9)), "members")
+            members = members.where(F.col("common") >= F.col("size") * (SIMILARITY - 1e-9))
+            members = staged(members.join(members.groupBy("node").agg(F.collect_set("band").alias("bands")), "node"), "members")
 
     named = nodes.join(classes, "node").select(F.col("content").alias("c"), F.col("own").alias("class"))
     found = signs.join(named, (F.col("content") == F.col("c")) & F.col("id").isNotNull(), "left")
