@@ -289,7 +289,7 @@ def merge_matches(store: TableStore, merged: DataFrame, name: str, scopes: DataF
             df["match_url"].isNotNull(), key_text(F.lit("url"), df["competition"], df["season"], df["match_url"])
         ).otherwise(key_text(F.lit("id"), df["raw_id"]))
 
-    old = stored.select(identity(stored).alias("_identity"), F.struct(*values).alias("_old"))
+    old = stored.select(identity(stored).alias("_identity"), F.struct(*values).alias("_old"), F.col("raw_id").alias("_old_raw_id"))
     new = merged.withColumn("_identity", identity(merged))
     compared = new.join(old, "_identity", "left").withColumn(
         "action",
@@ -297,9 +297,11 @@ def merge_matches(store: TableStore, merged: DataFrame, name: str, scopes: DataF
         .when(F.col("_old").eqNullSafe(F.struct(*values)), "kept")
         .otherwise("updated"),
     )
+    # A later load of equal values is kept, but its scope is rewritten with the new raw id.
+    renewed = compared.where((F.col("action") != "kept") | (F.col("_old_raw_id") != F.col("raw_id"))).select(*SCOPE)
     result = compared.select(*W.FACT_MATCH_COLUMNS, "action")
     deleted = old.join(new.select("_identity"), "_identity", "left_anti").select("_old.competition", "_old.season")
-    changed = result.where(F.col("action") != "kept").select(*SCOPE).unionByName(deleted).distinct()
+    changed = renewed.unionByName(deleted).distinct()
     vanished = deleted.distinct().join(result.select(*SCOPE).distinct(), list(SCOPE), "left_anti")
     if not vanished.isEmpty():
         # A whole scope lost all its rows: partitions cannot be emptied by a

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from matchday.operators import scrape as P
 from matchday.operators import warehouse as W
@@ -76,6 +79,20 @@ def test_upsert_equals_the_full_fact(spark, sf001, store_root):
     assert _rows(store.read("fact_matches_merged")) == before
 
 
+def test_upsert_keeps_a_match_loaded_again_under_its_new_id(spark, sf001, store_root):
+    raw = S.raw_matches(spark, sf001)
+    linked = "match_url is not null and match_date is not null and home_goals is not null and away_goals is not null"
+    one = raw.where(linked + " and home_team is not null and away_team is not null and home_team <> away_team").limit(1).collect()
+    first = spark.createDataFrame(one, raw.schema)
+    again = first.withColumns({"id": F.col("id") + 1, "scraped_at": F.col("scraped_at") + F.expr("interval 2 days")})
+    store, both = TableStore(spark, store_root), first.unionByName(again)
+    merged = runs.upsert_matches(store, both, one[0].scraped_at + dt.timedelta(days=1), "again")
+    assert [(r.raw_id, r.action) for r in merged.collect()] == [(one[0].id + 1, "kept")]
+    files = sorted(Path(store_root, "again").rglob("*.parquet"))
+    runs.merge_matches(store, W.fact_matches(both), "again")
+    assert sorted(Path(store_root, "again").rglob("*.parquet")) == files and store.read("again").first().raw_id == one[0].id + 1
+
+
 def test_scrape_run_reports_and_appends_once(spark, sf001, store_root):
     report = {r.table_name: (r.rows_saved, r.rows_rejected) for r in jobs.scrape_raw_run(spark, sf001).collect()}
     pages = S.page_files(spark, sf001)
