@@ -22,7 +22,7 @@ SAMPLES, WIDTH = 64, 5
 #: Samples of each band, from three random orders of all samples: a pair of similarity 0.8 shares no band once in
 #: 15,000 times, one of 0.3 eleven times in twelve.
 BANDS = np.concatenate([np.random.default_rng(i).permutation(SAMPLES)[: SAMPLES // WIDTH * WIDTH].reshape(-1, WIDTH) for i in range(3)])
-#: Samples in which a sketch may differ: a pair of similarity 0.8 differs in more once in 100,000 times.
+#: Samples in which a sketch may differ: a pair of similarity 0.8 differs in more once in 250,000 times.
 DIFFERENT = 27
 #: Parts of the nodes that meet all others of a band, one turn after the other: one in so many of those that are left.
 TURNS = (64, 8, 1)
