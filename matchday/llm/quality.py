@@ -88,26 +88,35 @@ def binomial_tail(k: int, n: int, p: float) -> float:
 
 
 def fit_cutoffs(labelled: DataFrame, stratum: str, f: str = "_f", loss: float = 0.05, doubt: float = 0.05) -> dict:
-    """Cutoffs per stratum and rule that lose at most ``loss`` of the good documents, with confidence 1 - ``doubt``.
+    """Cutoffs per stratum and rule that together lose at most ``loss`` of the good documents, with confidence 1 - ``doubt``.
 
     ``labelled`` has the stratum, the counts ``f`` and ``quality`` (1 good, 0
-    poor; other rows are ignored).  A cutoff is certified if the exact binomial
-    chance of seeing so few rejected good documents at a true loss of ``loss``
-    (split over the rules) is below ``doubt`` split over all cutoffs, rules and
-    strata (Bonferroni).  Of the certified cutoffs, the one is taken that
-    rejects most poor documents net of ten times the good ones, as shares; the
-    loosest of equals.  A stratum without enough labels gets no cutoff for a
-    rule and rejects nothing by it.  Returns {(stratum, rule): cutoff}.
+    poor; other rows are ignored).  The documents beyond the k-th highest share
+    of each rule are together at most as many as k x rules random draws would
+    leave out (Tukey's tolerance regions), so one binomial bound covers the joint
+    loss of all rules.  It also covers every looser cutoff, so none of them needs
+    a correction; ``doubt`` is split over the strata only.  With four strata
+    229 good documents are enough.  Of the certified cutoffs, the one is taken
+    that rejects most poor documents net of ten times the good ones, as shares;
+    the loosest of equals.
+
+    All strata together are fitted in the same way, under the stratum None.
+    Where a stratum finds no cutoff of its own for a rule, it gets that one,
+    loosened until it rejects none of the stratum's labelled good documents.  In
+    a stratum with few labels the loss is thus bounded over all strata together,
+    not in the stratum itself.  Returns {(stratum, rule): cutoff}.
     """
     counts = labelled.where(F.col("quality").isin(0, 1) & ~base_failed(f)).select(
         F.col(stratum).cast("string").alias("s"), F.col("quality").alias("q"),
         *(F.least(F.ceil(_share(r, f) * 40 - 1e-9), F.lit(40)).cast("int").alias(r) for r in RULES),
-    )
+    ).where("s IS NOT NULL")
     # A share in step i exceeds the cutoffs below i/40.
     steps = counts.select("s", "q", F.explode(F.create_map(*(x for r in RULES for x in (F.lit(r), F.col(r))))).alias("rule", "step"))
     seen = defaultdict(lambda: np.zeros((2, 41), int))
     for r in steps.groupBy("s", "q", "rule", "step").count().toLocalIterator():
-        seen[r["s"], r["rule"]][r["q"], r["step"]] += r["count"]
+        for s in (r["s"], None):
+            seen[s, r["rule"]][r["q"], r["step"]] += r["count"]
+    strata = len({s for s, _ in seen})
     found = {}
     for key, by_step in seen.items():
         total = by_step.sum(axis=1)
@@ -116,17 +125,23 @@ def fit_cutoffs(labelled: DataFrame, stratum: str, f: str = "_f", loss: float =
         for i in range(39, 0, -1):
             poor, good = above[0, i], above[1, i]
             gain = poor / max(total[0], 1) - 10 * good / max(total[1], 1)
-            if gain > best + 1e-12 and binomial_tail(good, total[1], loss / len(RULES)) <= doubt / (len(CUTOFFS) * len(seen)):
+            if gain > best + 1e-12 and binomial_tail(len(RULES) * (good + 1) - 1, total[1], loss) <= doubt / strata:
                 found[key], best = CUTOFFS[i - 1], gain
+    for (s, rule), by_step in seen.items():
+        if (s, rule) not in found and (None, rule) in found:
+            highest = int(np.flatnonzero(by_step[1]).max(initial=0))
+            found[s, rule] = max(found[None, rule], highest / 40)
     return found
 
 
 def verdict(cutoffs: dict, stratum: str, f: str = "_f") -> Column:
-    """True for documents that pass the base rules and every cutoff of their stratum."""
+    """True for documents that pass the base rules and every cutoff of their stratum, or of all strata if it has none."""
     kept = ~base_failed(f)
     for rule in RULES:
         limits = [x for (s, r), c in cutoffs.items() if r == rule and s is not None for x in (F.lit(s), F.lit(c))]
-        limit = F.try_element_at(F.create_map(*limits), F.coalesce(F.col(stratum).cast("string"), F.lit(""))) if limits else F.lit(None)
+        limit = F.lit(cutoffs.get((None, rule))).cast("double")
+        if limits:
+            limit = F.coalesce(F.try_element_at(F.create_map(*limits), F.coalesce(F.col(stratum).cast("string"), F.lit(""))), limit)
         kept &= F.coalesce(_share(rule, f) <= limit, F.lit(True))
     return kept
 

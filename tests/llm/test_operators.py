@@ -93,6 +93,18 @@ def test_quality_counts_and_certified_cutoffs(spark):
     assert quality.with_verdict(docs, few).where("_kept AND doc_id >= 5000").count() == 200, "too few labels certify nothing"
 
 
+def test_quality_cutoffs_reach_languages_with_few_labels(spark):
+    def texts(start, n, lang, end=""):  # made-up words; the ending stands for symbol junk
+        return [(i, " ".join(f"w{(i * 7 + j * j) % 997}{end}" for j in range(60)), lang, "s") for i in range(start, start + n)]
+
+    good = texts(0, 260, "de") + texts(1000, 20, "fr") + texts(2000, 20, "es", "#")
+    poor = texts(5000, 30, "de", "###") + texts(6000, 5, "fr", "###") + texts(7000, 5, "it", "###")
+    docs = documents(spark, good + poor)
+    labels = spark.createDataFrame([(i, int(i < 5000)) for i, *_ in good + poor if i < 7000], "doc_id long, quality int")
+    kept = {r.doc_id for r in quality.with_verdict(docs, labels).where("_kept").collect()}
+    assert kept == {i for i, *_ in good}, "Spanish texts with symbols are labelled good, so they stay"
+
+
 def test_near_duplicates_match_comparing_all_pairs(spark):
     texts = {i: prose(i, 100).split() for i in range(12)}
     for i in range(12, 60):  # copies of the first texts with one to four words changed
