@@ -87,6 +87,11 @@ def binomial_tail(k: int, n: int, p: float) -> float:
     return float(min(1.0, np.exp(logs + i * math.log(p) + (n - i) * math.log1p(-p)).sum()))
 
 
+def _stratum(name: str) -> Column:
+    """The stratum as text; rows without one are a stratum of their own."""
+    return F.coalesce(F.col(name).cast("string"), F.lit(""))
+
+
 def fit_cutoffs(labelled: DataFrame, stratum: str, f: str = "_f", loss: float = 0.05, doubt: float = 0.05) -> dict:
     """Cutoffs per stratum and rule that together lose at most ``loss`` of the good documents, with confidence 1 - ``doubt``.
 
@@ -107,9 +112,9 @@ def fit_cutoffs(labelled: DataFrame, stratum: str, f: str = "_f", loss: float =
     not in the stratum itself.  Returns {(stratum, rule): cutoff}.
     """
     counts = labelled.where(F.col("quality").isin(0, 1) & ~base_failed(f)).select(
-        F.col(stratum).cast("string").alias("s"), F.col("quality").alias("q"),
+        _stratum(stratum).alias("s"), F.col("quality").alias("q"),
         *(F.least(F.ceil(_share(r, f) * 40 - 1e-9), F.lit(40)).cast("int").alias(r) for r in RULES),
-    ).where("s IS NOT NULL")
+    )
     # A share in step i exceeds the cutoffs below i/40.
     steps = counts.select("s", "q", F.explode(F.create_map(*(x for r in RULES for x in (F.lit(r), F.col(r))))).alias("rule", "step"))
     seen = defaultdict(lambda: np.zeros((2, 41), int))
@@ -141,7 +146,7 @@ def verdict(cutoffs: dict, stratum: str, f: str = "_f") -> Column:
         limits = [x for (s, r), c in cutoffs.items() if r == rule and s is not None for x in (F.lit(s), F.lit(c))]
         limit = F.lit(cutoffs.get((None, rule))).cast("double")
         if limits:
-            limit = F.coalesce(F.try_element_at(F.create_map(*limits), F.coalesce(F.col(stratum).cast("string"), F.lit(""))), limit)
+            limit = F.coalesce(F.try_element_at(F.create_map(*limits), _stratum(stratum)), limit)
         kept &= F.coalesce(_share(rule, f) <= limit, F.lit(True))
     return kept
 
@@ -149,8 +154,7 @@ def verdict(cutoffs: dict, stratum: str, f: str = "_f") -> Column:
 def with_verdict(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` with their counts as ``_f`` and ``_kept``, by cutoffs fitted on ``labels`` (doc_id, quality).
 
-    Strata are the languages in ``lang``; documents without one only have to
-    pass the base rules.  Null texts and texts without words fail these.
+    Strata are the languages in ``lang``; documents without one are a stratum too.  Null texts and texts without words fail these.
     Repeated rows get the same verdict.
     """
     counted = docs.select("doc_id", "lang", text_features("text").alias("_f"))

@@ -105,6 +105,17 @@ def test_quality_cutoffs_reach_languages_with_few_labels(spark):
     assert kept == {i for i, *_ in good}, "Spanish texts with symbols are labelled good, so they stay"
 
 
+def test_quality_cutoffs_of_documents_without_language(spark):
+    def texts(start, n, lang, end):  # made-up words; the ending stands for symbols
+        return [(i, " ".join(f"w{(i * 7 + j * j) % 997}{end}" for j in range(60)), lang, "s") for i in range(start, start + n)]
+
+    good = texts(0, 260, None, "#") + texts(1000, 260, "en", "")
+    poor = texts(5000, 30, None, "#####") + texts(6000, 30, "en", "#")
+    labels = spark.createDataFrame([(i, int(i < 5000)) for i, *_ in good + poor], "doc_id long, quality int")
+    kept = {r.doc_id for r in quality.with_verdict(documents(spark, good + poor), labels).where("_kept").collect()}
+    assert kept == {i for i, *_ in good}
+
+
 def test_near_duplicates_match_comparing_all_pairs(spark):
     texts = {i: prose(i, 100).split() for i in range(12)}
     for i in range(12, 60):  # copies of the first texts with one to four words changed
