@@ -6,6 +6,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from matchday.llm.words import WordHasher, chunks, encoded
 
 #: Bytes of an n-gram: the last one is predicted from those before.
 ORDER = 6
-#: N-grams, and words sent to every task, are kept from this share of the corpus; so there are at most 1/share of each length.
+#: N-grams and words are sent to every task from this share of the corpus, so at most 1/share of each length; the others are joined.
 GRAM_SHARE, WORD_SHARE = 5e-7, 1e-6
 #: Bytes of a text that one lane of the traversal reads, and bytes read by all lanes together.
 LANE, TOGETHER = 256, 1 << 20
@@ -78,10 +79,11 @@ def _named(size: int | np.ndarray, code: np.ndarray) -> np.ndarray:
 class Automaton:
     """Weighted automaton of byte n-grams.
 
-    A state is a context of up to five bytes.  An arc reads a byte, adds its
-    log probability and leads to the longest context that then applies.  A
-    state without an arc for a byte adds its backoff weight and fails over to
-    the state that forgets the context's first byte; the root reads every byte.
+    A state is a context of up to five bytes.  An arc reads a byte, has its log
+    probability and leads to the longest context that then applies.  A state
+    without an arc for a byte fails over to the state that forgets the context's
+    first byte; the root reads every byte.  Only arcs of whole n-grams count for
+    a text; the n-grams that it has no arc for are returned with its score.
     """
 
     def __init__(self, grams: dict[int, tuple[np.ndarray, np.ndarray]], contexts: dict[int, tuple[np.ndarray, ...]]):
@@ -93,7 +95,7 @@ class Automaton:
             counts[grams[1][0]] = grams[1][1]
             total, kinds = float(contexts[0][1][0]), float(contexts[0][2][0])
         level = every, (counts + kinds / 256) / (total + kinds)
-        codes, chances, sizes, lower = [every], [level[1]], [np.ones(256, np.uint64)], [np.full(256, np.nan)]
+        codes, chances, sizes = [every], [level[1]], [np.ones(256, np.uint64)]
         for k in range(2, ORDER + 1):
             gram, n = grams.get(k, (every[:0], every[:0]))
             if not len(gram):
@@ -102,19 +104,15 @@ class Automaton:
             at = np.searchsorted(own, gram >> np.uint64(8))
             short = level[1][np.searchsorted(level[0], gram & np.uint64(256 ** (k - 1) - 1))]
             level = gram, (n + kinds[at] * short) / (total[at] + kinds[at])
-            codes.append(gram), chances.append(level[1]), lower.append(short), sizes.append(np.full(len(gram), k, np.uint64))
-        codes, chances, sizes, lower = map(np.concatenate, (codes, chances, sizes, lower))
+            codes.append(gram), chances.append(level[1]), sizes.append(np.full(len(gram), k, np.uint64))
+        codes, chances, sizes = map(np.concatenate, (codes, chances, sizes))
         one = np.uint64(1)
         context = _named(sizes - one, codes >> np.uint64(8))
         self.states, state = np.unique(context, return_inverse=True)
-        # What the kept arcs leave over is spread over the other bytes as the shorter context has them.
-        with np.errstate(divide="ignore", invalid="ignore"):
-            rest = np.maximum(1 - np.bincount(state, chances), 1e-12) / np.maximum(1 - np.bincount(state, lower), 1e-12)
-            self.back = np.log10(np.where(np.isnan(rest), 1.0, rest))
         size = self.states >> np.uint64(56)
         self.fail = np.maximum(_lookup(self.states, _named(np.maximum(size, one) - one, self.states)), 0)
         self.next = self.state_of(codes, np.minimum(sizes, np.uint64(ORDER - 1)))
-        self.chance = np.log10(chances)
+        self.chance, self.size = np.log10(chances), sizes.astype(np.int8)
         self._hash(state.astype(np.uint64) << np.uint64(8) | codes & np.uint64(255))
 
     def state_of(self, codes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -150,8 +148,25 @@ class Automaton:
             left = left[(arc[left] >= 0) & (self.arcs[arc[left]] != wanted[left])]
         return arc
 
-    def score(self, texts: Sequence[bytes]) -> np.ndarray:
-        """Log10 probability of each text in normal form.
+    def _read(self, states: np.ndarray, read: np.ndarray) -> np.ndarray:
+        """Number of the arc that reads each byte, from the state or the first one it fails over to that has one."""
+        arc = self._arc(states, read)
+        left = np.flatnonzero(arc < 0)
+        own = states[left]
+        while len(left):
+            own = self.fail[own]
+            arc[left] = self._arc(own, read[left])
+            missed = arc[left] < 0
+            left, own = left[missed], own[missed]
+        return arc
+
+    def longest(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Size and probability of the longest arc that reads the last byte of each n-gram."""
+        arc = self._read(self.state_of(grams >> np.uint64(8), np.full(len(grams), ORDER - 1)), grams & np.uint64(255))
+        return self.size[arc], 10 ** self.chance[arc]
+
+    def score(self, texts: Sequence[bytes]) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Log10 probability of each text in normal form, without the n-grams that have no arc; and these n-grams.
 
         Every text is read from left to right.  A long one is read in several
         lanes at once, each of which begins in the state that the bytes before it lead to.
@@ -171,26 +186,24 @@ class Automaton:
         for i in range(ORDER - 1, 0, -1):
             code = code << np.uint64(8) | data[start - i]
         state = self.state_of(code, np.full(len(code), ORDER - 1))
-        total = np.zeros(len(start))
+        total, lacking = np.zeros(len(start)), np.zeros(len(data), bool)
         active = np.searchsorted(-length, -np.arange(LANE), side="left")
         for step in range(int(length[0]) if len(length) else 0):
             n = active[step]
             own, read = state[:n], data[start[:n] + step]
-            arc = self._arc(own, read)
-            left = np.flatnonzero(arc < 0)
-            while len(left):
-                total[left] += self.back[own[left]]
-                own[left] = self.fail[own[left]]
-                arc[left] = self._arc(own[left], read[left])
-                left = left[arc[left] < 0]
-            total[:n] += self.chance[arc]
+            arc = self._read(own, read)
+            whole = self.size[arc] == ORDER
+            total[:n] += np.where(whole, self.chance[arc], 0.0)
+            lacking[start[:n][~whole] + step] = True
             state[:n] = self.next[arc]
         np.add.at(out, text, total)
-        return out
+        grams = _codes(data, ORDER)[lacking[ORDER - 1 :]]
+        return out, np.split(grams, np.cumsum(lacking)[begins + sizes - 1][:-1])
 
 
-def fit_automaton(counts: DataFrame) -> Automaton:
-    """The automaton of the corpus whose counts are given."""
+def fit_automaton(counts: DataFrame) -> tuple[Automaton, DataFrame, DataFrame]:
+    """The automaton of the corpus whose counts are given, for its frequent n-grams; and the counts of all n-grams and
+    contexts of each length ``k``."""
     grams = counts.where("kind = 'gram'")
     total = grams.agg(F.sum("n")).first()[0] or 0
     levels = [grams.select(F.lit(k).alias("k"), F.col("key").bitwiseAND((1 << 8 * k) - 1).alias("gram"), "n") for k in range(1, ORDER + 1)]
@@ -200,16 +213,45 @@ def fit_automaton(counts: DataFrame) -> Automaton:
     tails = staged(tails.groupBy("k", "gram").agg(F.sum("n").alias("n")), "grams")
     context = F.shiftright("gram", 8)
     least = max(GRAM_SHARE * total, 1)
-    kept = tails.where(F.col("n") >= least).toArrow().sort_by([("k", "ascending"), ("gram", "ascending")])
-    around = tails.groupBy((F.col("k") - 1).alias("k"), context.alias("gram")).agg(F.sum("n").alias("n"), F.count("*").alias("kinds"))
-    around = around.where(F.col("n") >= least).toArrow().sort_by([("k", "ascending"), ("gram", "ascending")])
+    kept = tails.where((F.col("n") >= least) | (F.col("k") == 1)).toArrow().sort_by([("k", "ascending"), ("gram", "ascending")])
+    contexts = tails.groupBy((F.col("k") - 1).alias("k"), context.alias("gram")).agg(F.sum("n").alias("n"), F.count("*").alias("kinds"))
+    contexts = staged(contexts, "contexts")
+    around = contexts.where(F.col("n") >= least).toArrow().sort_by([("k", "ascending"), ("gram", "ascending")])
 
     def by_length(table) -> dict[int, tuple[np.ndarray, ...]]:
         k = table["k"].to_numpy()
         columns = [table[c].to_numpy() for c in table.column_names[1:]]
         return {int(i): (columns[0][k == i].astype(np.uint64), *(c[k == i] for c in columns[1:])) for i in np.unique(k)}
 
-    return Automaton(by_length(kept), by_length(around))
+    return Automaton(by_length(kept), by_length(around)), tails, contexts
+
+
+def rare_chances(grams: DataFrame, model: Broadcast, tails: DataFrame, contexts: DataFrame) -> DataFrame:
+    """``gram`` and ``log``, its log10 probability, for n-grams that the automaton has no arc for.
+
+    The automaton knows the probability after the longest frequent context;
+    the stored counts of the longer ones are mixed in as in the automaton.
+    """
+
+    def begin(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        own = Automaton.__new__(Automaton)
+        vars(own).update(model.value[0])
+        for batch in batches:
+            size, chance = own.longest(batch["gram"].to_numpy().astype(np.uint64))
+            yield pd.DataFrame({"gram": batch["gram"], "size": size.astype(np.int32), "chance": chance})
+
+    begun = grams.select("gram").distinct().mapInPandas(begin, "gram long, size int, chance double")
+    levels = begun.select("gram", "chance", F.explode(F.sequence(F.col("size") + 1, F.lit(ORDER))).alias("k"))
+    tail = F.col("gram").bitwiseAND(F.expr("shiftleft(1L, 8 * k) - 1"))
+    levels = levels.withColumn("tail", tail).withColumn("context", F.shiftright("tail", 8))
+    levels = levels.join(tails.select("k", F.col("gram").alias("tail"), "n"), ["k", "tail"], "left").withColumn("k", F.col("k") - 1)
+    levels = levels.join(contexts.select("k", F.col("gram").alias("context"), F.col("n").alias("total"), "kinds"), ["k", "context"], "left")
+    mixed = F.aggregate(
+        F.array_sort(F.collect_list(F.struct("k", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("total", F.lit(0)).alias("total"), "kinds"))),
+        F.max("chance"),
+        lambda p, x: F.when(x["total"] > 0, (x["n"] + x["kinds"] * p) / (x["total"] + x["kinds"])).otherwise(p),
+    )
+    return levels.groupBy("gram").agg(F.log10(mixed).alias("log"))
 
 
 def scored(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -229,8 +271,9 @@ def scored(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "
     n, kinds = n + ends, kinds + (ends > 0)
     common = words.where(F.col("n") >= WORD_SHARE * n).toArrow().sort_by("key")
     floor = n + 0.1 * (kinds + 1)
+    automaton, tails, contexts = fit_automaton(counts)
     shared = spark.sparkContext.broadcast(
-        (vars(fit_automaton(counts)), common["key"].to_numpy(), np.log10((common["n"].to_numpy() + 0.1) / floor))
+        (vars(automaton), common["key"].to_numpy(), np.log10((common["n"].to_numpy() + 0.1) / floor))
     )
     end = float(np.log10((ends + 0.1) / floor))
 
@@ -246,12 +289,12 @@ def scored(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "
                 at = _lookup(keys, hashes) if len(keys) else np.full(len(hashes), -1)
                 found = np.concatenate([[0.0], np.cumsum(np.where(at >= 0, logs[at], 0.0))]) if len(keys) else np.zeros(len(hashes) + 1)
                 rare = at < 0
-                for i, whole in enumerate(model.score(texts[a:b])):
+                for i, (whole, lacking) in enumerate(zip(*model.score(texts[a:b]), strict=True)):
                     own = slice(begins[i], begins[i + 1])
-                    out.append((own.stop - own.start + 1, found[own.stop] - found[own.start] + end, whole, hashes[own][rare[own]]))
-            yield pd.DataFrame(out, columns=["n_tokens", "base", "score", "rare"])
+                    out.append((own.stop - own.start + 1, found[own.stop] - found[own.start] + end, whole, hashes[own][rare[own]], lacking.view(np.int64)))
+            yield pd.DataFrame(out, columns=["n_tokens", "base", "score", "rare", "lacking"])
 
-    result = F.pandas_udf(score, "n_tokens long, base double, score double, rare array<long>")(text)
+    result = F.pandas_udf(score, "n_tokens long, base double, score double, rare array<long>, lacking array<long>")(text)
     rows = docs.select(key, text).withColumn("row", F.monotonically_increasing_id()).select("row", key, result.alias("r"))
     rows = staged(rows.select("row", key, "r.*"), "scores")
     # Words too rare for every task's table get their counts by a join.
@@ -259,8 +302,12 @@ def scored(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "
     rare = rare.groupBy("row").agg(
         F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.1) / F.lit(floor))).alias("more"), F.count_if(F.col("n").isNull()).alias("unknown")
     )
+    # So do n-grams.
+    lacking = rows.select("row", F.explode("lacking").alias("gram"))
+    lacking = lacking.join(rare_chances(lacking, shared, tails, contexts), "gram").groupBy("row").agg(F.sum("log").alias("longer"))
     unknown = F.coalesce("unknown", F.lit(0)) + F.lit(0 if ends else 1)
-    return rows.drop("rare").join(rare, "row", "left").select(
+    return rows.drop("rare", "lacking").join(rare, "row", "left").join(lacking, "row", "left").select(
         key, "n_tokens", (F.col("n_tokens") - unknown).alias("n_known"), F.lit(n).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("more", F.lit(0.0))).alias("base_score"), "score",
+        (F.col("base") + F.coalesce("more", F.lit(0.0))).alias("base_score"),
+        (F.col("score") + F.coalesce("longer", F.lit(0.0))).alias("score"),
     )

@@ -5,6 +5,7 @@ import hashlib
 import math
 import os
 import random
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -59,6 +60,23 @@ def test_text_scores_match_counting_and_prefer_real_text(spark):
     assert text_model.scored(docs, F.lit(False)).where("n_known > 0").count() == 0
 
 
+def test_text_scores_use_rare_runs_of_bytes(spark, monkeypatch):
+    monkeypatch.setattr(text_model, "GRAM_SHARE", 0.01)
+    docs = documents(spark, [(i, prose(i, 30), "en", "s") for i in range(20)] + [(30, "zq unseen words", None, None), (31, None, None, None)])
+    runs = {r.doc_id: [t[i : i + 6] for t in [b"\0" * 5 + text_model.normal([r.text])[0]] for i in range(len(t) - 5)] for r in docs.collect()}
+    grams = Counter(g[6 - k :] for i in range(15) for g in runs[i] for k in range(1, 7))
+    after = defaultdict(list)
+    for g, n in grams.items():
+        after[g[:-1]].append(n)
+
+    def chance(gram):
+        lower, n = chance(gram[1:]) if len(gram) > 1 else 1 / 256, after.get(gram[:-1], [])
+        return (grams[gram] + len(n) * lower) / (sum(n) + len(n)) if n else lower
+
+    for r in text_model.scored(docs, F.col("doc_id") < 15).collect():
+        assert r.score == pytest.approx(sum(math.log10(chance(g)) for g in runs[r.doc_id]))
+
+
 def test_shuffle_is_a_permutation_that_can_be_computed_back(spark):
     for n in (1, 2, 7, 1000):
         places = sharding.permuted(np.arange(n), n, seed=3)
