@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchday.llm import language, mixing, near_duplicates, packing, quality, sharding, text_model, vectors, warc
+from matchday.llm import filter_audit, language, mixing, near_duplicates, packing, phrases, quality, sharding, text_model, vectors, warc
+from matchday.llm.byte_pairs import ByteCoder
 from matchday.llm.staging import shared_path
 
 
@@ -92,3 +93,23 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def vector_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Links and class of every embedding vector, at a cosine of 0.9 or more."""
     return vectors.near_vectors(table(spark, folder, "embeddings"))
+
+
+def filter_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove in every order, per source, and each one's fair share."""
+    return filter_audit.audited_documents(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stand together most beyond chance."""
+    return phrases.collocations(table(spark, folder, "documents"))
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of every document's byte-pair ids, and the digest of the bytes that they decode to."""
+    coder = ByteCoder(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    found = table(spark, folder, "documents").select("doc_id", coder.ids("text").alias("ids"))
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return found.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2(coder.decoded("ids"), 256).alias("decoded_sha256")
+    )
