@@ -21,8 +21,8 @@ from matchday.llm.staging import staged
 DEPTH = 3
 #: Occurrences that a phrase needs.
 LEAST = 10
-#: Suffixes in a group of subtrees, unless one pair of words has more.
-BUDGET = 4_000_000
+#: Suffixes in a group of subtrees, so that it fits into a task's memory; more only if there were more than GROUPS groups.
+BUDGET, GROUPS = 1_000_000, 20_000
 #: Hash slots that first words are counted in to be grouped; fixed, so what the driver sees is too.
 SLOTS = 1 << 16
 #: Different suffixes that a task counts before it passes them on.
@@ -83,6 +83,7 @@ def subtree_groups(words: DataFrame, budget: int) -> tuple[DataFrame, int]:
     first.  One with more gets several groups, among which its suffixes are dealt by their second word.
     """
     sizes = words.groupBy(_slot("phrase").alias("slot")).agg(F.sum("f").alias("f")).orderBy(F.desc("f"), "slot").collect()
+    budget = max(budget, sum(r["f"] for r in sizes) // GROUPS)
     rows, group, left = [], 0, 0
     for r in sizes:
         parts = -(-r["f"] // budget)
