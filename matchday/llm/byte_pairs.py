@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters that a text is encoded in at a time, about.
 SPAN = 100_000
+#: Texts that a task encodes before it passes their ids on.
+ROWS = 256
 #: White space as the pattern's \s knows it.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Runs of white space that the pattern matcher may not hold on its stack.
@@ -61,6 +63,13 @@ class BytePairs:
         return self.split.decode_bytes(ids)
 
 
+def parts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The same values in arrays of at most ``ROWS``, so that a task holds the ids of few texts at a time."""
+    for batch in batches:
+        for a in range(0, max(len(batch), 1), ROWS):
+            yield batch[a : a + ROWS]
+
+
 class ByteCoder:
     """Column functions that encode and decode with the rank file at ``path``, which only the driver reads."""
 
@@ -74,9 +83,9 @@ class ByteCoder:
 
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             coder = BytePairs(ranks.value)
-            for texts in batches:
-                found = [coder.encode(t) if t else np.zeros(0, np.uint32) for t in texts.to_pylist()]
-                flat = np.concatenate([np.zeros(0, np.uint32), *found]).astype(np.int32)
+            for texts in parts(batches):
+                found = [coder.encode(t.as_py() or "") for t in texts]
+                flat = np.concatenate([np.zeros(0, np.uint32), *found]).view(np.int32)
                 yield pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, found)]), pa.int32()), pa.array(flat))
 
         return F.arrow_udf(encode, "array<int>")(text)
@@ -87,7 +96,7 @@ class ByteCoder:
 
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             coder = BytePairs(ranks.value)
-            for lists in batches:
-                yield pa.array([coder.decode(x) if x else b"" for x in lists.to_pylist()], pa.binary())
+            for lists in parts(batches):
+                yield pa.array([coder.decode(x.as_py() or []) for x in lists], pa.binary())
 
         return F.arrow_udf(decode, "binary")(ids)
