@@ -50,7 +50,7 @@ def corpus_counts(docs: DataFrame, text: str = "text") -> DataFrame:
         found = {"word": empty, "gram": empty}
         for batch in batches:
             texts = normal(batch[text])
-            for a, b in chunks(texts):
+            for a, b in chunks(texts, 2 * TOGETHER):
                 data = np.frombuffer(b"".join(_START + t for t in texts[a:b]), np.uint8)
                 grams = _codes(data, ORDER)[data[ORDER - 1 :] != 0]
                 for kind, keys in (("word", hasher(texts[a:b])[0]), ("gram", grams)):

@@ -11,7 +11,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 
 #: Bytes of text hashed at once; a longer text is still taken whole.
-CHUNK = 1 << 21
+CHUNK = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
