@@ -280,7 +280,7 @@ IMPACT_COLUMNS = (
 )
 
 
-def _impact_columns(df: DataFrame) -> DataFrame:
+def _impact_columns(df: DataFrame, score_type: str = "decimal(6,2)") -> DataFrame:
     pa_mean = F.when(F.col("_pa_n") > 0, F.col("_pa_sum") / F.col("_pa_n").cast("decimal(20,0)"))
     score = F.when(
         F.col("goals").isNotNull() & F.col("assists").isNotNull(),
@@ -306,7 +306,7 @@ def _impact_columns(df: DataFrame) -> DataFrame:
         .cast("decimal(5,2)")
         .alias("avg_shot_accuracy"),
         F.lit(None).cast("decimal(5,2)").alias("win_rate_when_plays"),
-        score.cast("decimal(6,2)").alias("impact_score"),
+        score.cast(score_type).alias("impact_score"),
     )
 
 
@@ -322,7 +322,7 @@ def player_impact(raw_players: DataFrame, raw_matches: DataFrame) -> DataFrame:
     dims = player_combinations(raw_players, raw_matches).withColumn(
         "player_id", player_key("player_name", "team_name", "position")
     )
-    return _impact_columns(dims.join(per_name, "player_name"))
+    return _impact_columns(dims.join(per_name, "player_name"), "decimal(13,2)")
 
 
 def player_impact_by_identity(raw_players: DataFrame, raw_matches: DataFrame) -> DataFrame:

@@ -192,7 +192,7 @@ _LINE_SUMS = """count(*) AS matches_played, sum(goals) AS goals, sum(assists) AS
 PLAYER_IMPACT = f"""WITH {LINES_CTE},
 per_name AS (SELECT player_name, {_LINE_SUMS} FROM known_lines GROUP BY player_name)
 SELECT {key_sql("c.player_name", "c.team_name", "c.position")} AS player_id, c.player_name, c.team_name,
-  c.position, {team_key_sql("c.team_name")} AS team_id, {_IMPACT_SELECT}
+  c.position, {team_key_sql("c.team_name")} AS team_id, {_IMPACT_SELECT.replace("DECIMAL(6,2) AS impact", "DECIMAL(13,2) AS impact")}
 FROM combos c JOIN per_name n ON c.player_name = n.player_name"""
 
 PLAYER_IMPACT_BY_IDENTITY = f"""WITH {LINES_CTE},

@@ -25,7 +25,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -335,48 +335,31 @@ def xg_expected_points(side_rows: DataFrame) -> DataFrame:
 
 # Outcome model -------------------------------------------------------------
 
-DAY_SNAPSHOT_SCHEMA = T.StructType(
-    [
-        T.StructField("raw_id", T.LongType()),
-        T.StructField("competition", T.StringType()),
-        T.StructField("rating_diff", T.DoubleType()),
-    ]
-)
+#: Days of results that a team's form is taken from, and matches of a goalless-difference team mixed in.
+FORM_DAYS, FORM_PRIOR = 730, 8
 
 
-def _day_snapshot_pass(batches):
-    """Pre-match rating difference (home - away) using only matches of earlier days.
+def team_form_at(matches: DataFrame, asked: DataFrame) -> DataFrame:
+    """Add ``form`` to ``asked`` (competition, team_name, day and further columns): the team's mean goal difference by then.
 
-    Ratings move exactly as in ``elo_ratings``, but the updates of one day
-    are applied after all of that day's matches have been read, so no match
-    sees a result from its own day.
+    Counts the competition's matches of the two years up to and including ``day``, drawn
+    towards 0 when there are few.  Questions and results run through one window
+    per team, so any day can be asked about at the cost of one more row.
     """
-    ratings = {}
-    pending = []
-    current_day = None
-    for batch in batches:
-        cols = batch.to_pydict()
-        out = {"raw_id": [], "competition": [], "rating_diff": []}
-        for comp, day, raw_id, home, away, result in zip(
-            cols["competition"], cols["match_date"], cols["raw_id"], cols["home_team"], cols["away_team"], cols["result"]
-        ):
-            if (comp, day) != current_day:
-                for key, delta in pending:
-                    ratings[key] = ratings.get(key, ELO_START) + delta
-                pending = []
-                current_day = (comp, day)
-            h = ratings.get((comp, home), ELO_START)
-            a = ratings.get((comp, away), ELO_START)
-            out["raw_id"].append(raw_id)
-            out["competition"].append(comp)
-            out["rating_diff"].append(h - a)
-            expected = 1.0 / (1.0 + 10.0 ** ((a - h) / ELO_SCALE))
-            delta = ELO_K * (_SCORE.get(result, 0.5) - expected)
-            pending.append(((comp, home), delta))
-            pending.append(((comp, away), -delta))
-        yield pa.RecordBatch.from_pydict(
-            out, schema=pa.schema([("raw_id", pa.int64()), ("competition", pa.string()), ("rating_diff", pa.float64())])
-        )
+    home = F.struct(F.col("home_team").alias("team_name"), (F.col("home_goals") - F.col("away_goals")).alias("gd"))
+    away = F.struct(F.col("away_team").alias("team_name"), (F.col("away_goals") - F.col("home_goals")).alias("gd"))
+    played = matches.select("competition", F.col("match_date").alias("day"), F.inline(F.array(home, away)))
+    rows = played.unionByName(asked.withColumn("_asked", F.lit(True)), allowMissingColumns=True)
+    recent = Window.partitionBy("competition", "team_name").orderBy(F.unix_date("day")).rangeBetween(-FORM_DAYS, 0)
+    form = F.coalesce(F.sum("gd").over(recent), F.lit(0)) / (F.count("gd").over(recent) + FORM_PRIOR)
+    return rows.withColumn("form", form).where("_asked").select(*asked.columns, "form")
+
+
+def form_difference(matches: DataFrame, fixtures: DataFrame, day: Column, key: str = "raw_id") -> DataFrame:
+    """``key`` and ``difference``, the home team's form less the away team's on ``day``, for every row of ``fixtures``."""
+    side = lambda team, sign: F.struct(F.col(team).alias("team_name"), F.lit(sign).alias("_sign"))
+    asked = fixtures.select(key, "competition", day.alias("day"), F.inline(F.array(side("home_team", 1), side("away_team", -1))))
+    return team_form_at(matches, asked).groupBy(key).agg(F.sum(F.col("form") * F.col("_sign")).alias("difference"))
 
 
 def _sigmoid(x):
@@ -445,74 +428,112 @@ def fit_ordered_logit(x: np.ndarray, counts: np.ndarray, prior: float = 0.5, ste
     return params
 
 
-MODEL_SCHEMA = T.StructType(
-    [
-        T.StructField("competition", T.StringType()),
-        T.StructField("t0", T.DoubleType()),
-        T.StructField("t1", T.DoubleType()),
-        T.StructField("beta", T.DoubleType()),
-    ]
-)
-
-# Rating differences are binned to this width before fitting; the fit sees
-# one row per (competition, bin) with its label counts.
-RATING_BIN = 5.0
-RATING_UNIT = 400.0
+#: Form differences are binned to this width before fitting, so that a fit sees one row per bin with its label counts.
+FORM_BIN = 0.1
 
 
 def _fit_group(rows: pd.DataFrame) -> pd.DataFrame:
-    x = rows["bin"].to_numpy(dtype=float) * RATING_BIN / RATING_UNIT
+    first = rows.iloc[0]
     counts = rows[["away", "draw", "home"]].to_numpy(dtype=float)
-    t0, t1, beta = fit_ordered_logit(x, counts)
-    return pd.DataFrame({"competition": [rows["competition"].iloc[0]], "t0": [t0], "t1": [t1], "beta": [beta]})
+    t0, t1, beta = fit_ordered_logit(rows["bin"].to_numpy(dtype=float) * FORM_BIN, counts)
+    return pd.DataFrame({"competition": [first["competition"]], "matches": [first["matches"]], "t0": [t0], "t1": [t1], "beta": [beta]})
+
+
+def outcome_chances(t0: Column, t1: Column, x: Column) -> tuple[Column, Column, Column]:
+    """Chances of a home win, a draw and an away win in an ordered logit."""
+    away, not_home = 1 / (1 + F.exp(x - t0)), 1 / (1 + F.exp(x - t1))
+    return 1 - not_home, not_home - away, away
 
 
 def match_outcome_model(matches: DataFrame) -> DataFrame:
-    """Home, draw and away probabilities for each competition's latest season.
+    """Home, draw and away probabilities for every match of each competition's latest season.
 
-    Feature: the pre-match Elo difference from matches of earlier days.  An
-    ordered logit per competition is fitted on earlier seasons' matches dated
-    before the latest season starts, then applied to every latest-season
-    match.  Spark does the ordering pass, the binning and the scoring; only
-    the binned counts of one competition reach NumPy for the fit.
+    Feature: the difference of the teams' form over earlier days.  A match is
+    predicted by an ordered logit that is fitted on the matches of earlier
+    seasons dated before the month of the match; months that see the same matches share a fit.
+    Where there are none, as for a match with a date long past, all three outcomes are equally likely.
     """
-    year = F.substring("season", 1, 4).try_cast("int")
     seasons = matches.groupBy("competition").agg(
-        F.max(F.struct(year.alias("y"), F.col("season").alias("s"))).alias("_latest"),
+        F.max(F.struct(F.substring("season", 1, 4).try_cast("int").alias("y"), F.col("season").alias("s"))).alias("_latest"),
         F.count_distinct("season").alias("_seasons"),
     )
-    comps = seasons.where(F.col("_seasons") >= 2).select("competition", F.col("_latest.s").alias("latest"))
-    scoped = matches.join(comps, "competition")
-    start = scoped.where(F.col("season") == F.col("latest")).groupBy("competition").agg(
-        F.min("match_date").alias("_start")
+    comps = seasons.where("_seasons >= 2").select("competition", F.col("_latest.s").alias("_season"))
+    month = F.trunc("match_date", "MM").alias("month")
+    scoped = matches.join(comps, "competition").withColumn("latest", F.col("season") == F.col("_season"))
+    featured = scoped.select("raw_id", "competition", "season", "latest", month, "result").join(
+        form_difference(matches, scoped, F.date_sub("match_date", 1)), "raw_id"
     )
-    ordered = (
-        scoped.select("competition", "match_date", "raw_id", "home_team", "away_team", "result")
-        .repartition("competition")
-        .sortWithinPartitions("competition", "match_date", "raw_id")
+    label = lambda name: F.count_if(F.col("result") == name)
+    bins = featured.where(~F.col("latest")).groupBy("competition", F.col("month").alias("_month"), F.round(F.col("difference") / FORM_BIN).alias("bin")).agg(
+        label("AWAY_WIN").alias("away"), label("DRAW").alias("draw"), label("HOME_WIN").alias("home")
     )
-    diffs = ordered.mapInArrow(_day_snapshot_pass, DAY_SNAPSHOT_SCHEMA)
-    featured = scoped.select("raw_id", "competition", "season", "latest", "match_date", "result").join(
-        diffs, ["raw_id", "competition"]
+    months = featured.where("latest").select("competition", "month").distinct()
+    seen = months.join(bins, "competition").where("_month < month")
+    seen = seen.groupBy("competition", "month", "bin").agg(*(F.sum(c).alias(c) for c in ("away", "draw", "home")))
+    sizes = seen.groupBy("competition", "month").agg(F.sum(F.col("away") + F.col("draw") + F.col("home")).alias("matches"))
+    # A later month sees all that an earlier one does, so equal numbers of matches are the same matches.
+    fits = sizes.groupBy("competition", "matches").agg(F.min("month").alias("month"))
+    models = seen.join(fits, ["competition", "month"]).groupBy("competition", "matches").applyInPandas(
+        _fit_group, "competition string, matches long, t0 double, t1 double, beta double"
     )
-    train = featured.join(start, "competition").where(
-        (F.col("season") != F.col("latest")) & (F.col("match_date") < F.col("_start"))
-    )
-    binned = train.groupBy("competition", F.round(F.col("rating_diff") / RATING_BIN).alias("bin")).agg(
-        F.count_if(F.col("result") == "AWAY_WIN").alias("away"),
-        F.count_if(F.col("result") == "DRAW").alias("draw"),
-        F.count_if(F.col("result") == "HOME_WIN").alias("home"),
+    target = featured.where("latest").join(sizes.join(models, ["competition", "matches"]), ["competition", "month"], "left")
+    chances = outcome_chances(F.col("t0"), F.col("t1"), F.col("beta") * F.col("difference"))
+    names = ("p_home", "p_draw", "p_away")
+    scored = target.select("raw_id", "competition", "season", *(F.coalesce(p, F.lit(1 / 3)).alias(n) for p, n in zip(chances, names)))
+    best = F.greatest(*names)
+    return scored.withColumn(
+        "predicted", F.when(F.col("p_home") == best, "HOME_WIN").when(F.col("p_draw") == best, "DRAW").otherwise("AWAY_WIN")
     )
-    models = binned.groupBy("competition").applyInPandas(_fit_group, MODEL_SCHEMA)
-    target = featured.where(F.col("season") == F.col("latest")).join(models, "competition")
-    x = F.col("rating_diff") / RATING_UNIT
-    c0 = 1.0 / (1.0 + F.exp(-(F.col("t0") - F.col("beta") * x)))
-    c1 = 1.0 / (1.0 + F.exp(-(F.col("t1") - F.col("beta") * x)))
-    scored = target.select(
-        "raw_id", "competition", "season", (1.0 - c1).alias("p_home"), (c1 - c0).alias("p_draw"), c0.alias("p_away")
+
+
+#: Seasons that a projection plays out, and the outcome chances of evenly matched teams and per goal of form difference.
+PLAYED_OUT, EVEN_AWAY, EVEN_HOME, PER_GOAL = 400, -0.99, 0.16, 0.9
+
+
+def season_projection(matches: DataFrame, seasons: int = PLAYED_OUT) -> DataFrame:
+    """Expected final points and chance of finishing first for every team, seen from the middle of its season.
+
+    The middle is the first day by which half of the scope's matches are
+    played.  Later matches are won by chances that follow from the teams' form on that
+    day.  Expected points add these up; the chance of finishing first is the share of ``seasons`` played out
+    in which the team leads the table (ties by name).  Outcomes are drawn by a hash of fixture and season, so a
+    rerun gives the same rows, and every played-out match is a row of its own, so a large league season is spread over many tasks.
+    """
+    scope = ["competition", "season"]
+    days = matches.groupBy(*scope, "match_date").agg(F.count("*").alias("n"))
+    whole = Window.partitionBy(*scope)
+    by_day = days.withColumn("_by", F.sum("n").over(whole.orderBy("match_date"))).withColumn("_all", F.sum("n").over(whole))
+    cuts = by_day.where("2 * _by >= _all").groupBy(*scope).agg(F.min("match_date").alias("cut_date"))
+    scoped = matches.join(cuts, scope).withColumn("later", F.col("match_date") > F.col("cut_date"))
+    later = scoped.where("later").select("raw_id", *scope, "home_team", "away_team", "match_date", "round", "cut_date")
+    win, draw, loss = outcome_chances(F.lit(EVEN_AWAY), F.lit(EVEN_HOME), PER_GOAL * F.col("difference"))
+    later = later.join(form_difference(matches, later, F.col("cut_date")), "raw_id").withColumns({"win": win, "draw": draw, "loss": loss})
+
+    def sides(df: DataFrame, home: Column, away: Column, *keep: str) -> DataFrame:
+        side = lambda team, points: F.struct(F.col(team).alias("team_name"), points.alias("points"))
+        return df.select(*scope, *keep, F.inline(F.array(side("home_team", home), side("away_team", away))))
+
+    def points(won: Column, lost: Column) -> Column:
+        return F.when(won, 3).when(lost, 0).otherwise(1)
+
+    home_won, away_won = F.col("result") == "HOME_WIN", F.col("result") == "AWAY_WIN"
+    now = sides(scoped.where("NOT later"), points(home_won, away_won), points(away_won, home_won))
+    ahead = sides(later, 3 * F.col("win") + F.col("draw"), 3 * F.col("loss") + F.col("draw"))
+    teams = now.withColumns({"now": F.col("points"), "left": F.lit(0)}).unionByName(ahead.withColumns({"now": F.lit(0), "left": F.lit(1)}))
+    teams = teams.groupBy(*scope, "team_name").agg(
+        F.sum("now").cast("int").alias("points_now"), F.sum("left").cast("int").alias("remaining"), F.sum("points").alias("exp_points")
     )
-    best = F.greatest("p_home", "p_draw", "p_away")
-    return scored.withColumn(
-        "predicted",
-        F.when(F.col("p_home") == best, "HOME_WIN").when(F.col("p_draw") == best, "DRAW").otherwise("AWAY_WIN"),
+    # What is drawn hangs on the fixture only, not on how many later matches there are or how they end.
+    fixture = F.xxhash64("competition", "season", "home_team", "away_team", "match_date", "round", "played")
+    drawn = F.pmod(fixture, F.lit(1 << 30)) / float(1 << 30)
+    played = later.withColumn("played", F.explode(F.sequence(F.lit(1), F.lit(seasons)))).withColumn("drawn", drawn)
+    home_wins, away_wins = F.col("drawn") < F.col("win"), F.col("drawn") >= F.col("win") + F.col("draw")
+    gained = sides(played, points(home_wins, away_wins), points(away_wins, home_wins), "played").groupBy(*scope, "team_name", "played").agg(F.sum("points").alias("gained"))
+    # A team without a match left still takes part in every season played out.
+    start = teams.select(*scope, "team_name", "points_now", F.explode(F.sequence(F.lit(1), F.lit(seasons))).alias("played"))
+    final = start.join(gained, [*scope, "team_name", "played"], "left").withColumn("total", F.col("points_now") + F.coalesce("gained", F.lit(0)))
+    first = final.groupBy(*scope, "played").agg(F.min(F.struct(-F.col("total"), "team_name"))["team_name"].alias("team_name"))
+    firsts = first.groupBy(*scope, "team_name").agg((F.count("*") / seasons).alias("p_first"))
+    return teams.join(cuts, scope).join(firsts, [*scope, "team_name"], "left").select(
+        *scope, "team_name", "cut_date", "points_now", "remaining", F.col("exp_points").cast("double").alias("exp_points"), F.coalesce("p_first", F.lit(0.0)).alias("p_first")
     )

@@ -521,6 +521,11 @@ def match_outcome_model(spark: SparkSession, folder: str) -> DataFrame:
     return Q.match_outcome_model(_matches(spark, folder))
 
 
+def season_projection(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected points and chance of finishing first per team, from the middle of each season."""
+    return Q.season_projection(_matches(spark, folder))
+
+
 def referee_home_bias(spark: SparkSession, folder: str) -> DataFrame:
     """Referee home-win shares against their scope's, with Wilson intervals."""
     return R.referee_home_bias(_matches(spark, folder))

@@ -132,7 +132,7 @@ def append_matches(
     )
     rows = with_ids.select(*[F.col(f.name).cast(f.dataType) for f in RAW_MATCHES.fields])
     if not rows.isEmpty():
-        rows.write.mode("append").parquet(store.path(name))
+        rows.write.mode("append").parquet(store.location(name))
     return raw_matches.withColumn("is_new", F.lit(False)).unionByName(
         store.read(name, like=_raw_match_shape(raw_matches)).withColumn("is_new", F.lit(True))
     )
@@ -175,7 +175,7 @@ def append_keyed(
     rows = new.withColumn("scraped_at", F.lit(loaded_at.isoformat(sep=" ")).cast("timestamp_ntz"))
     rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
     if not rows.isEmpty():
-        rows.write.mode("append").parquet(store.path(name))
+        rows.write.mode("append").parquet(store.location(name))
     return shape.unionByName(store.read(name, like=shape))
 
 

@@ -6,9 +6,12 @@ Three ways to write, one per kind of table:
   raw appends).  Stored rows never change; a rerun appends nothing.
 * ``replace_scopes``: dynamic partition overwrite by (competition, season), so
   a job replaces exactly the scopes it computed (facts and analytics).
-* ``replace``: overwrite the whole table (tables without a scope).
+* ``replace``: a new version of the whole table.  It is written into a folder
+  of its own and counts only once a marker file beside it says that it is
+  complete, so a stopped write leaves the old version in place.  Old versions
+  are kept; whoever runs the store may delete them.
 
-Every write goes through Spark's file commit protocol, so a stopped job
+The other writes go through Spark's file commit protocol, so a stopped job
 leaves either the old or the new files of a table; rerunning the job then
 converges on the same state.  Reads go back to the stored files, which also
 cuts the lineage between layers.
@@ -19,6 +22,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +32,10 @@ from matchday import SCOPE
 from matchday.session import checkpoint_dir
 
 
+#: Ending of the marker beside a complete version.
+_READY = ".ready"
+
+
 class TableStore:
     """Stored tables under one root folder, one sub-folder per table.
 
@@ -55,32 +63,45 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _folder(self, path: str):
+        """A path and its file system, as Spark sees them."""
+        context = self.spark.sparkContext
+        found = context._jvm.org.apache.hadoop.fs.Path(path)
+        return found, found.getFileSystem(context._jsc.hadoopConfiguration())
+
+    def _names(self, path: str) -> list[str]:
+        folder, fs = self._folder(path)
+        return [x.getPath().getName() for x in fs.listStatus(folder)] if fs.exists(folder) else []
+
+    def versions(self, name: str) -> list[str]:
+        """Complete versions of a replaced table, oldest first."""
+        return sorted(x.removesuffix(_READY) for x in self._names(self.path(name)) if x.endswith(_READY))
+
+    def location(self, name: str) -> str:
+        """Folder of the table's current rows: its newest complete version, or its own folder if it was never replaced."""
+        versions = self.versions(name)
+        return f"{self.path(name)}/{versions[-1]}" if versions else self.path(name)
+
     def exists(self, name: str) -> bool:
-        """True when the table folder holds committed data (staging leftovers do not count)."""
-        jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(jpath):
-            return False
-        for status in fs.listStatus(jpath):
-            child = status.getPath().getName()
-            if child == "_SUCCESS" or not child.startswith(("_", ".")):
-                return True
-        return False
+        """True when the table holds committed data (staging leftovers do not count)."""
+        names = self._names(self.location(name))
+        return any(x == "_SUCCESS" or not x.startswith(("_", ".")) for x in names)
 
     def read(self, name: str, like: DataFrame | None = None) -> DataFrame:
         """The stored table; an empty frame shaped like ``like`` when none is stored."""
         if self.exists(name):
-            return self._stored(self.path(name))
+            return self._stored(self.location(name))
         if like is None:
             raise FileNotFoundError(self.path(name))
         return like.limit(0)
 
     def replace(self, df: DataFrame, name: str, partition_by=()) -> None:
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
+        """Write ``df``, which may read the table itself, as the table's new version."""
+        number = int(self.versions(name)[-1].split("-")[0].removeprefix("_v")) + 1 if self.versions(name) else 1
+        version = f"{self.path(name)}/_v{number:010d}-{uuid.uuid4().hex}"
+        df.write.partitionBy(*partition_by).parquet(version)
+        marker, fs = self._folder(version + _READY)
+        fs.createNewFile(marker)
 
     def replace_scopes(self, df: DataFrame, name: str, scope=SCOPE) -> None:
         """Overwrite only the scope partitions present in ``df``."""
@@ -88,16 +109,16 @@ class TableStore:
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*scope)
-            .parquet(self.path(name))
+            .parquet(self.location(name))
         )
 
     def insert_new(self, df: DataFrame, name: str, key: list[str]) -> None:
         """Append rows of ``df`` whose key is not stored yet (NULL-safe key match)."""
         if self.exists(name):
-            stored = self._stored(self.path(name)).select(*key)
+            stored = self._stored(self.location(name)).select(*key)
             cond = [df[k].eqNullSafe(stored[k]) for k in key]
             df = df.join(stored, cond, "left_anti")
-        df.write.mode("append").parquet(self.path(name))
+        df.write.mode("append").parquet(self.location(name))
 
 
 def store_for(spark: SparkSession, folder: str, purpose: str) -> TableStore:

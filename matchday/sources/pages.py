@@ -35,10 +35,13 @@ def read_pages(spark: SparkSession, root: str, competitions: dict[str, str] | No
             F.col("_metadata.file_modification_time").alias("_mtime"),
         )
     )
-    # The relative path starts after the root folder's own name.
-    root_name = base.rsplit("/", 1)[-1]
-    relative = F.regexp_extract("_path", rf"/{root_name}/(.*)$", 1)
-    source = F.concat(F.lit(f"{root_name}/"), relative)
+    # File paths come as URIs, which escape accents and spaces.
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(base)
+    folder = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(folder)
+    below = F.regexp_replace("_path", r"^[^:/]+:(//[^/]*)?(?=/)", "")
+    below = F.substring(below, F.lit(len(folder.toUri().getRawPath()) + 2), F.length("_path"))
+    relative = F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
+    source = F.concat(F.lit(f"{base.rsplit('/', 1)[-1]}/"), relative)
     parts = F.split(relative, "/")
     folder_name = F.try_element_at(parts, F.lit(1))
     if competitions:

@@ -226,3 +226,50 @@ def test_a_hot_repeated_row_counts_once(spark, folder):
     with_unlinked = raw.unionByName(unlinked)
     assert table(hot) == table(with_unlinked)
     assert W.fact_matches(hot).count() == W.fact_matches(with_unlinked).count()
+
+
+def test_every_latest_match_is_predicted_even_if_misdated(spark):
+    # Made-up league: Alfa beats everyone at home; one match of the latest season carries a date long before the first.
+    rows, i = [], 0
+    for year in (2020, 2021, 2022):
+        for k, (h, a) in enumerate((h, a) for h in "ABCD" for a in "ABCD" if h != a):
+            i += 1
+            date = "1990-01-01" if (year, k) == (2022, 5) else f"{year}-0{1 + k // 3}-{10 + k}"
+            goals = (3, 0) if h == "A" else (1, 1) if a != "A" else (0, 2)
+            rows.append((i, "L", str(year), date, h, a, *goals, "HOME_WIN" if goals[0] > goals[1] else "DRAW" if goals[0] == goals[1] else "AWAY_WIN"))
+    columns = "raw_id long, competition string, season string, d string, home_team string, away_team string, home_goals int, away_goals int, result string"
+    matches = spark.createDataFrame(rows, columns).withColumn("match_date", F.to_date("d"))
+    found = {r.raw_id: r for r in Q.match_outcome_model(matches).collect()}
+    assert set(found) == {r[0] for r in rows if r[2] == "2022"}
+    odd = next(r[0] for r in rows if r[3] == "1990-01-01")
+    assert found[odd].p_home == found[odd].p_draw == pytest.approx(1 / 3) and found[odd].predicted == "HOME_WIN"
+    assert all(found[r[0]].predicted == "HOME_WIN" for r in rows if r[2] == "2022" and r[4] == "A" and r[0] != odd)
+
+
+def test_season_projection_keeps_its_laws_and_beats_carrying_on(spark, folder):
+    facts = jobs.fact_matches(spark, folder)
+    found = Q.season_projection(facts).toPandas()
+    table = jobs.league_standings(spark, folder).toPandas().set_index(["competition", "season", "team_name"])
+    found = found.set_index(["competition", "season", "team_name"])
+    assert len(found) == len(table) and set(found.index) == set(table.index)
+    assert (found.groupby(level=[0, 1]).p_first.sum() - 1).abs().max() < 1e-6
+    assert (found.points_now <= found.exp_points + 1e-9).all() and (found.exp_points <= found.points_now + 3 * found.remaining + 1e-9).all()
+    final, played = table.points[found.index], table.matches_played[found.index] - found.remaining
+    assert (found.points_now <= final).all() and (played >= 0).all()
+    carried = found.points_now + found.remaining * (found.points_now / played.clip(lower=1))
+    first = (table.position[found.index] == 1).astype(float)
+    even = 1 / found.groupby(level=[0, 1]).p_first.transform("size")
+    assert ((found.exp_points - final) ** 2).mean() < ((carried - final) ** 2).mean()
+    assert ((found.p_first - first) ** 2).mean() < ((even - first) ** 2).mean()
+
+
+def test_season_projection_does_not_see_later_scores(spark):
+    # Made-up season; only the scores after its middle differ.
+    def season(goals):
+        rows = [(i, "L", "2023", h, a, 1 if i < 6 else goals, 0, str(i)) for i, (h, a) in enumerate((h, a) for h in "ABCD" for a in "ABCD" if h != a)]
+        df = spark.createDataFrame(rows, "raw_id long, competition string, season string, home_team string, away_team string, home_goals int, away_goals int, round string")
+        result = F.when(F.col("home_goals") > 0, "HOME_WIN").otherwise("DRAW")
+        return df.withColumns({"match_date": F.date_add(F.lit("2023-01-01").cast("date"), F.col("raw_id").cast("int")), "result": result})
+
+    found = [sorted(map(tuple, Q.season_projection(season(g)).collect())) for g in (0, 5)]
+    assert found[0] == found[1] and len(found[0]) == 4
