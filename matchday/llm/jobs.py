@@ -57,7 +57,7 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality counts and verdict of every document, with cutoffs certified on the labelled ones."""
-    found = quality.with_verdict(table(spark, folder, "documents").select("doc_id", "text", "lang"), table(spark, folder, "labels"))
+    found = quality.with_verdict(table(spark, folder, "documents"), table(spark, folder, "labels"), ["doc_id"])
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return found.select("doc_id", *(f"_f.{c}" for c in counts), quality.base_failed("_f").alias("base_failed"), F.col("_kept").alias("kept"))
 

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchday.llm.staging import staged
 from matchday.llm.words import WordHasher, chunks, encoded, windows
 
 SYMBOLS = b"#*$%&|<>"
@@ -151,14 +152,14 @@ def verdict(cutoffs: dict, stratum: str, f: str = "_f") -> Column:
     return kept
 
 
-def with_verdict(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def with_verdict(docs: DataFrame, labels: DataFrame, kept: Sequence[str] | None = None) -> DataFrame:
     """``docs`` with their counts as ``_f`` and ``_kept``, by cutoffs fitted on ``labels`` (doc_id, quality).
 
     Strata are the languages in ``lang``; documents without one are a stratum too.  Null texts and texts without words fail these.
-    Repeated rows get the same verdict.
+    Repeated rows get the same verdict.  Texts are counted once; the result has the columns ``kept`` of ``docs`` (all by default).
     """
-    counted = docs.select("doc_id", "lang", text_features("text").alias("_f"))
+    columns = docs.columns if kept is None else kept
+    counted = staged(docs.select(*dict.fromkeys([*columns, "doc_id", "lang"]), text_features("text").alias("_f")), "counts")
     good = labels.select("doc_id", "quality").dropna().distinct()
-    cutoffs = fit_cutoffs(counted.join(good, "doc_id"), "lang")
-    found = docs.withColumn("_f", text_features("text"))
-    return found.withColumn("_kept", verdict(cutoffs, "lang"))
+    cutoffs = fit_cutoffs(counted.select("doc_id", "lang", "_f").join(good, "doc_id"), "lang")
+    return counted.select(*columns, "_f", verdict(cutoffs, "lang").alias("_kept"))
