@@ -10,14 +10,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ORDER = 4
-#: Labelled documents that each language's model is fitted on at most, and how long one may be.
-SAMPLE, LONGEST = 400, 50_000
+#: Labelled documents that each language's model is fitted on at most, and characters taken from each, from its first letter on.
+SAMPLE, EXCERPT = 400, 5_000
 DISCOUNT = 0.75
-#: A text is rejected if it lies this many times as far above the median as the worst held-back text.
-SLACK = 2.0
+#: A text is rejected if it lies this many times as far above the median as all but the given share of held-back texts.
+SLACK, OUTLIERS = 2.0, 0.03
 _SPACE = 32
 #: Characters scored at once.
-_CHUNK = 1 << 20
+_CHUNK = 1 << 17
 
 
 def letter_table() -> np.ndarray:
@@ -165,7 +165,7 @@ class LanguageModels:
                 middle = np.median(entropy[own, j])
                 # Short texts scatter more: their distance from the median is taken times the root of their length.
                 off = (entropy[own, j] - middle) / (1 + 20 / np.sqrt(sizes[own]))
-                self.limits[:, j] = middle, max(SLACK * off.max(), 0.5)
+                self.limits[:, j] = middle, max(SLACK * np.quantile(off, 1 - OUTLIERS), 0.5)
 
     def predict(self, texts: Sequence[str | None]) -> pd.DataFrame:
         if not self.names:
@@ -191,11 +191,12 @@ def fit_languages(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModels:
     """Models of the languages in ``labelled`` (doc_id, text, lang); rows with a null are ignored.
 
     Each language is fitted in a task of its own on ``sample`` documents at
-    most, chosen by a hash of doc_id, none longer than 50,000 characters; every
-    fifth is held back to set the limit for rejection.
+    most, chosen by a hash of doc_id, and on 5,000 characters of each; every
+    fifth is held back to set the limit for rejection.  A language with fewer than five rejects no text.
+    Where two languages fit a text equally well, the first in the alphabet is taken.
     """
-    rows = labelled.select("doc_id", "text", F.col("lang").cast("string")).dropna().where(F.length("text") <= LONGEST)
-    rows = rows.where(F.col("text").rlike(r"\p{L}"))
+    rows = labelled.select("doc_id", "text", F.col("lang").cast("string")).dropna().where(F.col("text").rlike(r"\p{L}"))
+    rows = rows.withColumn("text", F.substring("text", F.regexp_instr("text", F.lit(r"\p{L}")), F.lit(EXCERPT)))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "text")
     rows = rows.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= sample)
 
