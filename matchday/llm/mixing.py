@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchday.llm.staging import staged, with_positions
+from matchday.llm.staging import SPREAD, staged, with_positions
 
 #: Exponents tried at once while the range of the exponent is narrowed.
 TRIED = 15
@@ -52,6 +52,11 @@ def mixing_exponent(totals: DataFrame, max_repeats: float | None = None, min_ent
     return max(a, floor if max_repeats is not None else 0.0)
 
 
+def _shuffled(docs: DataFrame, source: str, seed: int) -> Column:
+    """What the documents of a block are ordered by."""
+    return F.xxhash64(*(c for c in docs.columns if c in ("doc_id", source)), "block", F.lit(seed))
+
+
 def mixed(
     docs: DataFrame,
     source: str = "source",
@@ -81,8 +86,23 @@ def mixed(
     )
     blocks = F.explode(F.sequence(F.lit(0), F.greatest(F.ceil(F.col("_repeats") - 1e-9), F.lit(1)).cast("int") - 1))
     rows = rows.join(budgets, F.col("_source") == F.col("_s")).drop("_s").withColumn("block", blocks)
-    rows = rows.withColumn("_key", F.xxhash64(*(c for c in docs.columns if c in ("doc_id", source)), "block", F.lit(seed)))
+    rows = rows.withColumn("_key", _shuffled(docs, source, seed))
     rows = with_positions(rows, ["_source", "block"], ["_key"], "_before", F.col("_tokens"))
     spent = F.col("block") * F.col("_total") + F.col("_before")
     rows = rows.withColumn("place", spent / (F.col("_total") * F.col("_repeats"))).where("place < 1 - 1e-12 or block = 0")
     return rows.select(*(c for c in docs.columns if c not in ("block", "place")), "block", "place")
+
+
+def repeated(docs: DataFrame, source: str = "source", tokens: Column | None = None, seed: int = 0, **targets: float | None) -> DataFrame:
+    """The documents that ``mixed`` returns, each as often, but without their places.
+
+    Only ids and sizes are shuffled: they tell where each source's last block
+    ends, and every document then knows its repetitions by itself.  Takes the same targets as ``mixed``.
+    """
+    keys = [c for c in docs.columns if c in ("doc_id", source)]
+    sizes = staged(docs.select(*keys, (word_count("text") if tokens is None else tokens).alias("_size")), "sizes")
+    order = F.struct(F.pmod(F.xxhash64(_shuffled(docs, source, seed)), F.lit(SPREAD)), _shuffled(docs, source, seed))
+    found = mixed(sizes, source, F.col("_size"), seed=seed, **targets).select(*keys, "block", order.alias("_at"))
+    ends = staged(found.groupBy(F.struct(source).alias("_source"), "block").agg(F.max("_at").alias("_end")), "ends")
+    rows = docs.withColumnRenamed("block", "_own").join(ends, F.struct(source) == F.col("_source")).where(order <= F.col("_end"))
+    return rows.select(*(F.col("_own").alias(c) if c == "block" else c for c in docs.columns))

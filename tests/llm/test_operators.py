@@ -260,3 +260,20 @@ def test_near_vectors_match_the_full_product(spark, monkeypatch):
     assert near.any() and [found[i].n_links for i in range(200)] == near.sum(axis=1).tolist()
     assert [found[i].component_id for i in range(200)] == groups.tolist()
     assert all(found[i].n_links == 0 and found[i].kept for i in range(900, 906)) and len(found) == 207
+
+
+def test_languages_of_long_texts_are_learned(spark):
+    # German only occurs in texts far longer than what a model takes of each.
+    rows = [(i, prose(i, 80), "en", "s") for i in range(40)] + [(100 + i, "12 34\n" * 2_000 + prose(i, 12_000, "de"), "de", "s") for i in range(12)]
+    docs = documents(spark, rows)
+    models = language.fit_languages(docs)
+    tests = documents(spark, [(1, prose(500, 60, "de"), None, "s"), (2, prose(501, 60), None, "s")])
+    found = {r.doc_id: r.r for r in tests.select("doc_id", language.identified(models, "text", docs).alias("r")).collect()}
+    assert found[1].lang == "de" and found[1].accepted and found[2].lang == "en" and found[2].accepted
+
+
+def test_repeated_documents_are_those_of_the_mixture(spark):
+    docs = documents(spark, [(i, prose(i, 50), "en", "abcd"[min(i % 17, 3)]) for i in range(600)] + ODD)
+    count = lambda df: Counter((r.doc_id, r.source, r.text) for r in df.collect())
+    assert count(mixing.repeated(docs, max_repeats=3.0)) == count(mixing.mixed(docs, max_repeats=3.0))
+    assert mixing.repeated(docs).columns == docs.columns and mixing.repeated(docs.limit(0)).count() == 0
