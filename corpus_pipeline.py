@@ -16,30 +16,30 @@ from matchday.llm.staging import staged
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that a language model accepts."""
+    """Documents that a language model accepts; null texts and texts without a letter go, repeated rows stay."""
     models = language.fit_languages(docs)
     return docs.where(language.identified(models, "text", docs)["accepted"])
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
+    """Documents that pass the quality rules; null and short texts fail them, repeated rows share a verdict."""
     return quality.with_verdict(docs, table(spark, sf_dir, "labels")).where("_kept").select(*docs.columns)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate class, and one of equal rows."""
+    """One document of each near-duplicate class, and one of equal rows; texts without words are no copies."""
     copies = near_duplicates.near_duplicates(docs).where("doc_id <> class_id").select("doc_id").distinct()
     left = docs.join(copies, "doc_id", "left_anti").withColumn("_text", F.xxhash64("text"))
     return left.dropDuplicates(["doc_id", "_text"]).select(*docs.columns)
 
 
 def balanced_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, those of small sources up to twice."""
-    return mixing.mixed(docs).select(*docs.columns)
+    """All documents, those of small sources up to twice; a null source is a source, a null text counts as one word."""
+    return mixing.repeated(docs)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place of every document's tokens in the training sequences."""
+    """Place of every document's tokens in the training sequences; a null text has an end mark only."""
     return packing.packed_documents(docs, vocabulary())
 
 
