@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchday.operators import analytics as A
 from matchday.operators import cleaning as C
+from matchday.operators import drivers as D
 from matchday.operators import quality as K
 from matchday.operators import ratings as Q
 from matchday.operators import reports as R
@@ -22,6 +23,7 @@ from matchday.operators import scrape as P
 from matchday.sources import html_tables as H
 from matchday.operators import warehouse as W
 from matchday.plans import runs
+from matchday.plans.club_history import load_club_history
 from matchday.plans.store import store_for
 from matchday.sources import tables as S
 
@@ -526,6 +528,16 @@ def season_projection(spark: SparkSession, folder: str) -> DataFrame:
     return Q.season_projection(_matches(spark, folder))
 
 
+def points_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each playing metric tells about points with the others held equal, per competition."""
+    return D.points_drivers(_profile(spark, folder))
+
+
+def player_club_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring the stored history of players' clubs up to date; one row per unbroken run of seasons at a club."""
+    return load_club_history(store_for(spark, folder, "clubs"), S.raw_player_stats(spark, folder))
+
+
 def referee_home_bias(spark: SparkSession, folder: str) -> DataFrame:
     """Referee home-win shares against their scope's, with Wilson intervals."""
     return R.referee_home_bias(_matches(spark, folder))
