@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -24,6 +25,9 @@ SAMPLES, WIDTH = 64, 5
 BANDS = np.concatenate([np.random.default_rng(i).permutation(SAMPLES)[: SAMPLES // WIDTH * WIDTH].reshape(-1, WIDTH) for i in range(3)])
 #: Samples in which a sketch may differ: a pair of similarity 0.8 differs in more once in 250,000 times.
 DIFFERENT = 27
+#: Least shingles in a text's long sketch, and those of them in which two may differ: a pair of similarity 0.8 differs in
+#: more once in three million times; of pairs of similarity 0.65, fourteen in fifteen differ in more.
+LONG_SAMPLES, LONG_DIFFERENT = 512, 119
 #: Parts of the nodes that meet all others of a band, one turn after the other: one in so many of those that are left.
 TURNS = (64, 8, 1)
 #: Groups that the documents compared with one hub are split into, and groups of hubs.
@@ -134,17 +138,47 @@ def signed(text: str, weights) -> Column:
     return F.pandas_udf(sign, "content binary, size long, sketch array<long>, bands array<long>")(text)
 
 
+def long_sketch(found: np.ndarray) -> np.ndarray:
+    """Two bits of the least of the distinct shingles ``found`` in each of many random orders, 64 orders in two planes."""
+    factors = mixed(np.arange(1, LONG_SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
+    least = np.full(LONG_SAMPLES, np.iinfo(np.uint64).max, np.uint64)
+    for a in range(0, len(found), 256):
+        np.minimum(least, (found[a : a + 256, None] * factors).min(axis=0), out=least)
+    bits = np.stack([mixed(least) >> np.uint64(i) & np.uint64(1) for i in range(2)]).astype(bool)
+    return np.packbits(bits.reshape(2, -1, 64).swapaxes(0, 1), axis=2).view(np.int64).ravel()
+
+
+def long_sketches(texts: DataFrame) -> DataFrame:
+    """``node`` and ``long``, the long sketch of each id's text; ids with several rows are left out."""
+
+    def sketch(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        hasher = WordHasher()
+        for batch in batches:
+            data = encoded(batch)
+            yield pd.Series([long_sketch(found) for a, b in chunks(data) for found, _ in shingles(data[a:b], hasher)], dtype=object)
+
+    several = texts.groupBy("id").count().where("count > 1")
+    once = texts.join(several, "id", "left_anti")
+    return once.select(F.col("id").alias("node"), F.pandas_udf(sketch, "array<long>")("text").alias("long"))
+
+
+def differing(one: Column, other: Column, samples: int, bits: int) -> Column:
+    """Number of samples in which two sketches differ, given ``bits`` planes for every 64 samples."""
+    total = F.lit(0)
+    for word in range(samples // 64):
+        planes = [one[i].bitwiseXOR(other[i]) for i in range(word * bits, (word + 1) * bits)]
+        total += F.bit_count(reduce(Column.bitwiseOR, planes))
+    return total
+
+
 def may_be_near(one: str, other: str) -> Column:
     """False for two nodes whose counts of shingles or sketches rule out the similarity asked for.
 
     Two texts have at most as many shingles in common as either has that others hold too (``common``).
     """
     x, y = (lambda c: F.col(f"{one}.{c}")), (lambda c: F.col(f"{other}.{c}"))
-    differ = F.lit(0).cast("long")
-    for i in range(4):
-        differ = differ.bitwiseOR(x("sketch")[i].bitwiseXOR(y("sketch")[i]))
     least = (x("size") + y("size")) * (SIMILARITY / (1 + SIMILARITY) - 1e-9)
-    return (F.least(x("common"), y("common")) >= least) & (F.bit_count(differ) <= DIFFERENT)
+    return (F.least(x("common"), y("common")) >= least) & (differing(x("sketch"), y("sketch"), SAMPLES, 4) <= DIFFERENT)
 
 
 def texts_of(ids: DataFrame, rows: DataFrame) -> DataFrame:
@@ -228,7 +262,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     most in common with; for most bands that is all.  Then the nodes left
     outside that one's class meet all others of the band, in three turns, so
     every two nodes of a band are compared or already in one class.  Nodes with
-    too many shingles of their own to be near any other are left out before.
+    too many shingles of their own to be near any other are left out before, and
+    a longer sketch rules out most of the pairs that are left.
     Classes are the connected components of the links.  A text without words, or a null
     key, is alone; rows of one key count as one document.
     """
@@ -254,6 +289,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         hubs = best if part is None else members.where(F.col("open") & (F.pmod(F.xxhash64("node"), F.lit(part)) == 0))
         meet = (F.col("m.band") == F.col("h.band")) & (F.col("m.own") != F.col("h.own")) & may_be_near("m", "h")
         if part is not None:  # every band covers all its pairs, so two nodes need to meet in one only
+            meet &= F.coalesce(differing(F.col("m.long"), F.col("h.long"), LONG_SAMPLES, 2) <= LONG_DIFFERENT, F.lit(True))
             meet &= F.array_min(F.array_intersect("m.bands", "h.bands")) == F.col("m.band")
         pairs = members.alias("m").join(hubs.alias("h"), meet).select(
             F.col("m.node").alias("a"), F.col("h.node").alias("hub"), F.col("m.own").alias("own_a"), F.col("h.own").alias("own_hub")
@@ -282,7 +318,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
             members = members.join(unique_shingles(rows), "node", "left")
             members = members.withColumn("common", F.col("size") - F.coalesce("alone", F.lit(0))).drop("alone")
             members = members.where(F.col("common") >= F.col("size") * (SIMILARITY - 1e-9))
-            members = staged(members.join(members.groupBy("node").agg(F.collect_set("band").alias("bands")), "node"), "members")
+            more = members.groupBy("node").agg(F.collect_set("band").alias("bands")).join(long_sketches(rows), "node", "left")
+            members = staged(members.join(more, "node"), "members")
 
     named = nodes.join(classes, "node").select(F.col("content").alias("c"), F.col("own").alias("class"))
     found = signs.join(named, (F.col("content") == F.col("c")) & F.col("id").isNotNull(), "left")
