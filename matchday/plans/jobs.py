@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matchday.operators import analytics as A
 from matchday.operators import cleaning as C
 from matchday.operators import drivers as D
+from matchday.operators import players as B
 from matchday.operators import quality as K
 from matchday.operators import ratings as Q
 from matchday.operators import reports as R
@@ -25,6 +26,7 @@ from matchday.operators import warehouse as W
 from matchday.plans import runs
 from matchday.plans.club_history import load_club_history
 from matchday.plans.store import store_for
+from matchday.plans.team_names import unify_team_names
 from matchday.sources import tables as S
 
 
@@ -546,3 +548,20 @@ def referee_home_bias(spark: SparkSession, folder: str) -> DataFrame:
 def team_rolling_xg(spark: SparkSession, folder: str) -> DataFrame:
     """Five-match rolling xG and goal means per team side."""
     return R.team_rolling_xg(_matches(spark, folder))
+
+
+def position_benchmarks(spark: SparkSession, folder: str, min_minutes: int = 900) -> DataFrame:
+    """Percentiles of each regular player among the others of the position in the season."""
+    return B.position_benchmarks(_lines(spark, folder), min_minutes)
+
+
+def player_season_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """Each player line beside the player's lines in other scopes, with seasons that repeat it exactly."""
+    return B.player_season_consistency(_lines(spark, folder))
+
+
+def team_name_unify(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the raw tables with one spelling per team; one row per spelling replaced in a table and scope."""
+    matches, players, teams = _raw(spark, folder)
+    tables = {"raw_matches": matches, "raw_player_stats": players, "raw_team_stats": teams}
+    return unify_team_names(store_for(spark, folder, "team_names"), tables)
