@@ -123,6 +123,8 @@ def _member(data: bytes, start: int) -> tuple[int, list] | str:
             at += _STEP
     except zlib.error as e:
         wrong = str(e)
+    if member.eof and not any(parts):  # an archive without records
+        return min(at, len(data)) - len(member.unused_data), []
     found = list(records(b"".join(parts)))
     if all(headers is None for _, _, headers, _ in found):
         return wrong if not member.eof else "member without a sound record"
