@@ -79,7 +79,8 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.9, key: str = "vec_id"
         group = group.sort_values("id").drop_duplicates("id")
         x = np.stack(group["v"].to_list())
         good = np.isfinite(x).all(axis=1) & (np.abs(x).max(axis=1) > 0)
-        x = x[good]
+        # Powers of two change no cosine, and keep the squares of very small and very large numbers within range.
+        x = np.ldexp(x[good], -np.frexp(np.abs(x[good]).max(axis=1, initial=0))[1][:, None])
         small = x.astype(np.float32)
         exact = small if (small == x).all() else x
         return pd.DataFrame(

@@ -183,6 +183,9 @@ def test_damaged_archives_lose_only_the_damaged_bytes(spark, tmp_path):
     members = [gzip.compress(record(i)) for i in range(4)]
     members[1] = members[1][:20] + b"\0\0\0" + members[1][23:]
     assert [h and h["warc-record-id"] for _, _, h, _ in warc.records(b"".join(members))] == ["0", None, "2", "3"]
+    assert [h["warc-record-id"] for _, _, h, _ in warc.records(gzip.compress(b"") + members[0] + gzip.compress(b""))] == ["0"]
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").limit(0), str(tmp_path / "none"))
+    assert warc.read_archives(spark, str(tmp_path / "none")).isEmpty()
     noise = random.Random(1).randbytes(200_000).hex().encode()
     whole = gzip.compress(record(1) + b"WARC/1.0\r\nWARC-Record-ID: 2\r\nContent-Length: 400000\r\n\r\n" + noise + b"\r\n\r\n" + record(3))
     found = list(warc.records(whole[:150_000] + gzip.compress(record(4))))
@@ -262,6 +265,24 @@ def test_near_vectors_match_the_full_product(spark, monkeypatch):
     assert all(found[i].n_links == 0 and found[i].kept for i in range(900, 906)) and len(found) == 207
 
 
+def test_vectors_of_extreme_lengths_keep_their_links(spark):
+    rows = [(0, [1.0, 2.0]), (1, [1e-200, 2e-200]), (2, [1e200, 2e200]), (3, [2.0, -1.0]), (4, [5e-324, 0.0])]
+    found = vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found.collect()} == {0: (2, 0), 1: (2, 0), 2: (2, 0), 3: (0, 3), 4: (0, 4)}
+
+
+def test_long_sketches_keep_near_pairs(spark):
+    pick = np.random.default_rng(1)
+    differ = {0.8: [], 0.5: []}
+    for similarity, found in differ.items():
+        for _ in range(200):
+            pool = pick.integers(0, 2**64, 400, dtype=np.uint64)
+            common = round(400 * similarity / (1 + similarity))
+            one, other = (near_duplicates.long_sketch(x).view(np.uint64).reshape(-1, 2) for x in (pool[:200], np.concatenate([pool[:common], pool[200 : 400 - common]])))
+            found.append(int(np.bitwise_count((one ^ other)[:, 0] | (one ^ other)[:, 1]).sum()))
+    assert max(differ[0.8]) <= near_duplicates.LONG_DIFFERENT < min(differ[0.5])
+
+
 def test_languages_of_long_texts_are_learned(spark):
     # German only occurs in texts far longer than what a model takes of each.
     rows = [(i, prose(i, 80), "en", "s") for i in range(40)] + [(100 + i, "12 34\n" * 2_000 + prose(i, 12_000, "de"), "de", "s") for i in range(12)]
