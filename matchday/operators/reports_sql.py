@@ -386,3 +386,21 @@ SELECT competition, season, team_name, CAST(count(*) AS INTEGER) AS matches, sum
   CAST(sum(points) AS INTEGER) AS points, sum(points) - sum(3 * p_win + p_draw) AS xpts_diff
 FROM s JOIN probs USING (sid)
 GROUP BY competition, season, team_name"""
+
+SEASON_DECIDERS = f"""WITH {_SIDES},
+days AS (SELECT DISTINCT competition, season, match_date AS day FROM sidep),
+states AS (
+  SELECT competition, season, day, team_name,
+    coalesce(sum(points) FILTER (WHERE match_date <= day), 0) AS points,
+    coalesce(sum(points) FILTER (WHERE match_date <= day), 0) + 3 * count(*) FILTER (WHERE match_date > day) AS best
+  FROM days JOIN sidep USING (competition, season) GROUP BY ALL
+),
+rivals AS (
+  SELECT t.competition, t.season, t.day, t.team_name, t.points,
+    count(*) FILTER (WHERE o.team_name <> t.team_name AND o.best >= t.points) AS chasing,
+    count(*) FILTER (WHERE o.team_name <> t.team_name AND o.points > t.best) AS ahead
+  FROM states t JOIN states o USING (competition, season, day) GROUP BY ALL
+)
+SELECT competition, season, team_name, CAST(arg_max(points, day) AS INTEGER) AS points,
+  min(day) FILTER (WHERE chasing < 4) AS safe_date, min(day) FILTER (WHERE ahead >= 4) AS out_date
+FROM rivals GROUP BY competition, season, team_name"""

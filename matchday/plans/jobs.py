@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchday.operators import analytics as A
 from matchday.operators import cleaning as C
+from matchday.operators import deciders as E
 from matchday.operators import drivers as D
 from matchday.operators import players as B
 from matchday.operators import quality as K
@@ -25,6 +26,7 @@ from matchday.sources import html_tables as H
 from matchday.operators import warehouse as W
 from matchday.plans import runs
 from matchday.plans.club_history import load_club_history
+from matchday.plans.season_reports import season_reports, write_season_reports
 from matchday.plans.store import store_for
 from matchday.plans.team_names import unify_team_names
 from matchday.sources import tables as S
@@ -565,3 +567,21 @@ def team_name_unify(spark: SparkSession, folder: str) -> DataFrame:
     matches, players, teams = _raw(spark, folder)
     tables = {"raw_matches": matches, "raw_player_stats": players, "raw_team_stats": teams}
     return unify_team_names(store_for(spark, folder, "team_names"), tables)
+
+
+def season_deciders(spark: SparkSession, folder: str, places: int = 4) -> DataFrame:
+    """Day on which each team was sure of one of the first places of its season, or out of reach of them."""
+    return E.season_deciders(_matches(spark, folder), places)
+
+
+def season_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Write one JSON report per league season: totals, standings, rounds, venues, correlations and scorers."""
+    reports = season_reports(
+        season_totals(spark, folder),
+        standings=league_standings(spark, folder),
+        rounds=goals_per_round(spark, folder),
+        venues=home_away_win_rates(spark, folder),
+        correlations=metric_correlations(spark, folder),
+        scorers=top_scorers(spark, folder),
+    )
+    return write_season_reports(store_for(spark, folder, "season_reports"), reports)
