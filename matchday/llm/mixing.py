@@ -52,9 +52,17 @@ def mixing_exponent(totals: DataFrame, max_repeats: float | None = None, min_ent
     return max(a, floor if max_repeats is not None else 0.0)
 
 
+def _keys(docs: DataFrame, source: str) -> list[str]:
+    """Columns that tell documents apart: id and source, or all if there is no id."""
+    if "doc_id" in docs.columns:
+        return [c for c in docs.columns if c in ("doc_id", source)]
+    return [c for c in docs.columns if c not in ("block", "place", "_size")]
+
+
 def _shuffled(docs: DataFrame, source: str, seed: int) -> Column:
     """What the documents of a block are ordered by."""
-    return F.xxhash64(*(c for c in docs.columns if c in ("doc_id", source)), "block", F.lit(seed))
+    keys = _keys(docs, source)
+    return F.xxhash64(*(keys if "doc_id" in keys else [F.to_json(F.struct(*keys))]), "block", F.lit(seed))
 
 
 def mixed(
@@ -74,7 +82,8 @@ def mixed(
     source's budget is spent.  ``place`` (0 to 1) is the document's position
     in its source's budget: rows sorted by it hold all sources in their target
     weights at any point.  A null source is a source of its own; repeated rows
-    count as documents; columns named block or place are replaced.
+    count as documents; columns named block or place are replaced.  Without a
+    ``doc_id`` column, whole rows are told apart.
     """
     tokens = word_count("text") if tokens is None else tokens
     rows = docs.drop("block", "place").withColumn("_tokens", tokens).withColumn("_source", F.struct(source))
@@ -99,7 +108,7 @@ def repeated(docs: DataFrame, source: str = "source", tokens: Column | None = No
     Only ids and sizes are shuffled: they tell where each source's last block
     ends, and every document then knows its repetitions by itself.  Takes the same targets as ``mixed``.
     """
-    keys = [c for c in docs.columns if c in ("doc_id", source)]
+    keys = _keys(docs, source)
     sizes = staged(docs.select(*keys, (word_count("text") if tokens is None else tokens).alias("_size")), "sizes")
     order = F.struct(F.pmod(F.xxhash64(_shuffled(docs, source, seed)), F.lit(SPREAD)), _shuffled(docs, source, seed))
     found = mixed(sizes, source, F.col("_size"), seed=seed, **targets).select(*keys, "block", order.alias("_at"))

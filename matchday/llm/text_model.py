@@ -19,7 +19,8 @@ ORDER = 6
 GRAM_SHARE, WORD_SHARE = 5e-7, 1e-6
 #: Bytes of a text that one lane of the traversal reads, and bytes read by all lanes together.
 LANE, TOGETHER = 256, 1 << 20
-_LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\0", b"abcdefghijklmnopqrstuvwxyz\1")
+# A zero byte marks the start of a text; one inside a text becomes 255, which UTF-8 never uses.
+_LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\0", b"abcdefghijklmnopqrstuvwxyz\xff")
 _START = b"\0" * (ORDER - 1)
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 

@@ -60,6 +60,13 @@ def test_text_scores_match_counting_and_prefer_real_text(spark):
     assert text_model.scored(docs, F.lit(False)).where("n_known > 0").count() == 0
 
 
+def test_words_with_different_control_characters_are_counted_apart(spark):
+    # Made-up words that differ in a control character only.
+    docs = spark.createDataFrame([(1, "a\0b a\0b"), (2, "a\1b"), (3, "a\0B")], "doc_id long, text string")
+    found = {r.doc_id: r.n_known for r in text_model.scored(docs, F.col("doc_id") == 1).collect()}
+    assert found == {1: 3, 2: 1, 3: 2}
+
+
 def test_text_scores_use_rare_runs_of_bytes(spark, monkeypatch):
     monkeypatch.setattr(text_model, "GRAM_SHARE", 0.01)
     docs = documents(spark, [(i, prose(i, 30), "en", "s") for i in range(20)] + [(30, "zq unseen words", None, None), (31, None, None, None)])
@@ -298,3 +305,13 @@ def test_repeated_documents_are_those_of_the_mixture(spark):
     count = lambda df: Counter((r.doc_id, r.source, r.text) for r in df.collect())
     assert count(mixing.repeated(docs, max_repeats=3.0)) == count(mixing.mixed(docs, max_repeats=3.0))
     assert mixing.repeated(docs).columns == docs.columns and mixing.repeated(docs.limit(0)).count() == 0
+
+
+def test_documents_without_ids_are_mixed_in_random_order(spark):
+    docs = spark.createDataFrame([(f"text {i}", "web" if i % 4 else "books") for i in range(400)], "text string, source string")
+    found = mixing.mixed(docs, max_repeats=2.0)
+    assert found.select("text").distinct().count() == 400
+    numbers = [int(r.text.split()[1]) for r in found.where("source = 'web'").orderBy("place").collect()]
+    assert numbers != sorted(numbers) and abs(sum(numbers[:150]) / 150 - 200) < 40
+    assert found.where("source = 'books'").groupBy("text").count().where("count > 1").count() > 0
+    assert sorted(r.text for r in mixing.repeated(docs, max_repeats=2.0).collect()) == sorted(r.text for r in found.collect())
