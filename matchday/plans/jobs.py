@@ -482,7 +482,7 @@ def scrape_raw_run(spark: SparkSession, folder: str) -> DataFrame:
 def raw_incremental_append(spark: SparkSession, folder: str) -> DataFrame:
     """Append newly scraped fixtures to the stored raw matches; the table after the append."""
     store = store_for(spark, folder, "append")
-    scraped = P.scrape_matches(S.page_files(spark, folder))
+    scraped = P.split_fixtures(runs.stage_fixtures(store, S.page_files(spark, folder)))[0]
     after = runs.append_matches(store, S.raw_matches(spark, folder), scraped, _now())
     return after.drop("id", "scraped_at")
 
