@@ -2,38 +2,37 @@
 
 The warehouse has no database constraints, so ``warehouse_constraints``
 counts their violations instead: NULLs in required columns, rows in key
-groups larger than one, and foreign keys that point nowhere.  Each rule is
-one aggregation or one anti join; the rules are unioned into one result.
+groups larger than one, and foreign keys that point nowhere.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def _rule(table: str, column: str, rule: str, violations: DataFrame) -> DataFrame:
-    return violations.select(
-        F.lit(table).alias("table_name"),
-        F.lit(column).alias("column_name"),
-        F.lit(rule).alias("rule"),
-        F.coalesce(F.col("violations"), F.lit(0)).cast("bigint").alias("violations"),
-    )
-
-
-def not_null(df: DataFrame, table: str, column: str) -> DataFrame:
-    return _rule(table, column, "not_null", df.agg(F.count_if(F.col(column).isNull()).alias("violations")))
-
-
-def unique(df: DataFrame, table: str, column: str) -> DataFrame:
-    groups = df.groupBy(column).agg(F.count("*").alias("n")).where(F.col("n") > 1)
-    return _rule(table, column, "unique", groups.agg(F.sum("n").alias("violations")))
-
-
-def foreign_key(df: DataFrame, table: str, column: str, target: DataFrame, target_column: str) -> DataFrame:
-    keys = target.select(F.col(target_column).alias(column)).distinct()
-    dangling = df.where(F.col(column).isNotNull()).join(keys, column, "left_anti")
-    return _rule(table, column, "foreign_key", dangling.agg(F.count("*").alias("violations")))
+#: Columns that must hold a value, columns whose values must differ, and columns that refer to a key.
+NOT_NULL = ("dim_teams.team_name", "dim_players.player_name", "dim_date.full_date")
+UNIQUE = (
+    "dim_teams.team_id",
+    "dim_teams.team_name",
+    "dim_players.player_id",
+    "dim_date.date_id",
+    "dim_date.full_date",
+    "fact_matches.match_id",
+    "fact_player_stats.stat_id",
+    "fact_team_stats.stat_id",
+)
+FOREIGN_KEYS = {
+    "dim_players.team_id": "dim_teams.team_id",
+    "fact_matches.date_id": "dim_date.date_id",
+    "fact_matches.home_team_id": "dim_teams.team_id",
+    "fact_matches.away_team_id": "dim_teams.team_id",
+    "fact_player_stats.player_id": "dim_players.player_id",
+    "fact_player_stats.team_id": "dim_teams.team_id",
+    "fact_team_stats.team_id": "dim_teams.team_id",
+}
 
 
 def warehouse_constraints(
@@ -44,31 +43,44 @@ def warehouse_constraints(
     fact_player_stats: DataFrame,
     fact_team_stats: DataFrame,
 ) -> DataFrame:
-    """Violation counts of the eighteen not-null, unique and foreign-key rules."""
-    checks = [
-        not_null(dim_teams, "dim_teams", "team_name"),
-        not_null(dim_players, "dim_players", "player_name"),
-        not_null(dim_date, "dim_date", "full_date"),
-        unique(dim_teams, "dim_teams", "team_id"),
-        unique(dim_teams, "dim_teams", "team_name"),
-        unique(dim_players, "dim_players", "player_id"),
-        unique(dim_date, "dim_date", "date_id"),
-        unique(dim_date, "dim_date", "full_date"),
-        unique(fact_matches, "fact_matches", "match_id"),
-        unique(fact_player_stats, "fact_player_stats", "stat_id"),
-        unique(fact_team_stats, "fact_team_stats", "stat_id"),
-        foreign_key(dim_players, "dim_players", "team_id", dim_teams, "team_id"),
-        foreign_key(fact_matches, "fact_matches", "date_id", dim_date, "date_id"),
-        foreign_key(fact_matches, "fact_matches", "home_team_id", dim_teams, "team_id"),
-        foreign_key(fact_matches, "fact_matches", "away_team_id", dim_teams, "team_id"),
-        foreign_key(fact_player_stats, "fact_player_stats", "player_id", dim_players, "player_id"),
-        foreign_key(fact_player_stats, "fact_player_stats", "team_id", dim_teams, "team_id"),
-        foreign_key(fact_team_stats, "fact_team_stats", "team_id", dim_teams, "team_id"),
+    """Violation counts of the eighteen not-null, unique and foreign-key rules.
+
+    Every table is read once and gives its checked values.  They are counted per value
+    and column, with a foreign key's values among those of the key it refers to,
+    so one grouping shows NULLs, repeated keys and references without a key.
+    """
+    tables = {
+        "dim_teams": dim_teams,
+        "dim_players": dim_players,
+        "dim_date": dim_date,
+        "fact_matches": fact_matches,
+        "fact_player_stats": fact_player_stats,
+        "fact_team_stats": fact_team_stats,
+    }
+    checked = list(dict.fromkeys([*UNIQUE, *NOT_NULL, *FOREIGN_KEYS]))
+
+    def value(column: str):
+        v = F.col(column.split(".")[1]).cast("string")
+        if column not in UNIQUE and column not in FOREIGN_KEYS:  # only NULLs matter
+            v = F.when(v.isNotNull(), "")
+        return F.struct(F.lit(FOREIGN_KEYS.get(column, column)).alias("key"), v.alias("value"), F.lit(column).alias("column"))
+
+    values = [t.select(F.inline(F.array(*(value(c) for c in checked if c.split(".")[0] == name)))) for name, t in tables.items()]
+    counts = reduce(DataFrame.unionByName, values).groupBy("key", "value").agg(*(F.count_if(F.col("column") == c).alias(c) for c in checked))
+
+    rows, known = (lambda c: F.col(f"`{c}`")), F.col("value").isNotNull()
+    rules = [(c, "not_null", ~known) for c in NOT_NULL]
+    rules += [(c, "unique", rows(c) > 1) for c in UNIQUE]
+    rules += [(c, "foreign_key", known & (rows(key) == 0)) for c, key in FOREIGN_KEYS.items()]
+    found = counts.agg(*(F.coalesce(F.sum(F.when(broken, rows(c))), F.lit(0)).alias(f"n{i}") for i, (c, _, broken) in enumerate(rules)))
+    named = [
+        F.struct(
+            F.lit(c.split(".")[0]).alias("table_name"), F.lit(c.split(".")[1]).alias("column_name"), F.lit(rule).alias("rule"),
+            F.col(f"n{i}").alias("violations"),
+        )
+        for i, (c, rule, _) in enumerate(rules)
     ]
-    out = checks[0]
-    for c in checks[1:]:
-        out = out.unionByName(c)
-    return out
+    return found.select(F.inline(F.array(*named)))
 
 
 def attendance_quantiles(matches: DataFrame, quantiles=(0.5, 0.9, 0.99), accuracy: int = 10000) -> DataFrame:
