@@ -23,7 +23,7 @@ from matchday.functions import key_text
 from matchday.operators import analytics as A
 from matchday.operators import scrape as P
 from matchday.operators import warehouse as W
-from matchday.plans.store import TableStore, sized
+from matchday.plans.store import TableStore, in_scopes, sized
 from matchday.sources.tables import RAW_MATCHES, RAW_PLAYER_STATS, RAW_TEAM_STATS
 
 WAREHOUSE_TABLES = ["dim_teams", "dim_players", "dim_date", "fact_matches", "fact_player_stats", "fact_team_stats"]
@@ -260,12 +260,12 @@ def upsert_matches(store: TableStore, raw_matches: DataFrame, cut: dt.datetime,
     match_url), or the raw id without a link.  A row is ``kept`` when the base
     held its identity with the same values, ``updated`` when with other
     values, ``inserted`` when not at all; base rows that no longer qualify are
-    deleted.  Only scopes with a change are rewritten, so a second merge of
+    deleted.  Only scopes with a change are replaced, and a second merge of
     the same rows writes nothing.
     """
     cut_lit = F.lit(cut.isoformat(sep=" ")).cast("timestamp_ntz")
     base = W.fact_matches(raw_matches.where(F.col("scraped_at") < cut_lit))
-    store.replace(base.withColumn("action", F.lit(None).cast("string")), name, partition_by=SCOPE)
+    store.replace(base.withColumn("action", F.lit(None).cast("string")), name)
     # Matches are identified within their scope, so only scopes with later loads can change.
     touched = raw_matches.where(F.col("scraped_at") >= cut_lit).select(*SCOPE).distinct()
     merged = W.fact_matches(raw_matches.join(touched, list(SCOPE), "left_semi"))
@@ -290,34 +290,25 @@ def merge_matches(store: TableStore, merged: DataFrame, name: str, scopes: DataF
         ).otherwise(key_text(F.lit("id"), df["raw_id"]))
 
     old = stored.select(identity(stored).alias("_identity"), F.struct(*values).alias("_old"), F.col("raw_id").alias("_old_raw_id"))
-    new = merged.withColumn("_identity", identity(merged))
-    compared = new.join(old, "_identity", "left").withColumn(
+    new = merged.select(*W.FACT_MATCH_COLUMNS, identity(merged).alias("_identity"), F.struct(*values).alias("_new"))
+    compared = new.join(old, "_identity", "full_outer").withColumn(
         "action",
-        F.when(F.col("_old").isNull(), "inserted")
-        .when(F.col("_old").eqNullSafe(F.struct(*values)), "kept")
+        F.when(F.col("_new").isNull(), "deleted")
+        .when(F.col("_old").isNull(), "inserted")
+        .when(F.col("_old").eqNullSafe(F.col("_new")), "kept")
         .otherwise("updated"),
     )
-    # A later load of equal values is kept, but its scope is rewritten with the new raw id.
-    renewed = compared.where((F.col("action") != "kept") | (F.col("_old_raw_id") != F.col("raw_id"))).select(*SCOPE)
-    result = compared.select(*W.FACT_MATCH_COLUMNS, "action")
-    deleted = old.join(new.select("_identity"), "_identity", "left_anti").select("_old.competition", "_old.season")
-    changed = renewed.unionByName(deleted).distinct()
-    vanished = deleted.distinct().join(result.select(*SCOPE).distinct(), list(SCOPE), "left_anti")
-    if not vanished.isEmpty():
-        # A whole scope lost all its rows: partitions cannot be emptied by a
-        # dynamic overwrite, so the table is rewritten as a whole.
-        others = store.read(name)
-        if scopes is not None:
-            others = others.join(scopes, list(SCOPE), "left_anti")
-            full = others.unionByName(result)
-        else:
-            full = result
-        store.replace(_staged(store, full), name, partition_by=SCOPE)
-        return
-    touched = result.join(changed, list(SCOPE), "left_semi")
-    store.replace_scopes(_staged(store, touched), name)
-
-
-def _staged(store: TableStore, df: DataFrame) -> DataFrame:
-    """Stage ``df`` (the target table may be one of its inputs)."""
-    return store.stage(df, "merge")
+    # A later load of equal values is kept, but its scope is replaced with the new raw id.
+    is_new = (F.col("action") != "kept") | (F.col("_old_raw_id") != F.col("raw_id"))
+    compared = store.stage(
+        compared.select(
+            *[F.coalesce(f"_new.{c}", f"_old.{c}").alias(c) if c in SCOPE else c for c in W.FACT_MATCH_COLUMNS],
+            "action",
+            is_new.alias("_is_new"),
+        ),
+        "merge",
+    )
+    changed = compared.where("_is_new").select(*SCOPE).distinct()
+    if not changed.isEmpty():
+        result = compared.where("action <> 'deleted'").drop("_is_new")
+        store.replace_scopes(in_scopes(result, changed), name, changed)

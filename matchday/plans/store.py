@@ -4,16 +4,17 @@ Three ways to write, one per kind of table:
 
 * ``insert_new``: append only rows whose key is not stored yet (dimensions and
   raw appends).  Stored rows never change; a rerun appends nothing.
-* ``replace_scopes``: dynamic partition overwrite by (competition, season), so
-  a job replaces exactly the scopes it computed (facts and analytics).
+* ``replace_scopes``: a new version in which the scopes that a job computed
+  take the place of their earlier rows (facts and analytics).  League seasons
+  share files, so the number of files does not grow with the number of seasons.
 * ``replace``: a new version of the whole table.  It is written into a folder
   of its own and counts only once a marker file beside it says that it is
   complete, so a stopped write leaves the old version in place.  Old versions
   are kept; whoever runs the store may delete them.
 
-The other writes go through Spark's file commit protocol, so a stopped job
-leaves either the old or the new files of a table; rerunning the job then
-converges on the same state.  Reads go back to the stored files, which also
+Appends go through Spark's file commit protocol, so a stopped job leaves
+either the old or the new files of a table; rerunning the job then converges
+on the same state.  Reads go back to the stored files, which also
 cuts the lineage between layers.
 """
 
@@ -95,22 +96,25 @@ class TableStore:
             raise FileNotFoundError(self.path(name))
         return like.limit(0)
 
-    def replace(self, df: DataFrame, name: str, partition_by=()) -> None:
+    def replace(self, df: DataFrame, name: str) -> None:
         """Write ``df``, which may read the table itself, as the table's new version."""
         number = int(self.versions(name)[-1].split("-")[0].removeprefix("_v")) + 1 if self.versions(name) else 1
         version = f"{self.path(name)}/_v{number:010d}-{uuid.uuid4().hex}"
-        df.write.partitionBy(*partition_by).parquet(version)
+        df.write.parquet(version)
         marker, fs = self._folder(version + _READY)
         fs.createNewFile(marker)
 
-    def replace_scopes(self, df: DataFrame, name: str, scope=SCOPE) -> None:
-        """Overwrite only the scope partitions present in ``df``."""
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*scope)
-            .parquet(self.location(name))
-        )
+    def replace_scopes(self, df: DataFrame, name: str, scopes: DataFrame | None = None) -> None:
+        """Put ``df`` in place of the stored rows of its league seasons; rows of others stay.
+
+        ``scopes`` names further league seasons whose stored rows go, for a
+        season that has no row left.
+        """
+        if self.exists(name):
+            df = self.stage(df, f"{name}_scopes")
+            gone = df.select(*SCOPE) if scopes is None else df.select(*SCOPE).unionByName(scopes.select(*SCOPE))
+            df = in_scopes(self.read(name), gone.distinct(), "left_anti").unionByName(df)
+        self.replace(df, name)
 
     def insert_new(self, df: DataFrame, name: str, key: list[str]) -> None:
         """Append rows of ``df`` whose key is not stored yet (NULL-safe key match)."""
@@ -121,6 +125,12 @@ class TableStore:
         df.write.mode("append").parquet(self.location(name))
 
 
+def in_scopes(df: DataFrame, scopes: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Rows of ``df`` whose league season is among ``scopes`` (``left_anti``: is not); NULLs are equal."""
+    named = scopes.select(*(F.col(c).alias(f"_{c}") for c in SCOPE))
+    return df.join(named, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in SCOPE], how)
+
+
 def store_for(spark: SparkSession, folder: str, purpose: str) -> TableStore:
     """The store of one input folder and purpose.
 
