@@ -4,15 +4,13 @@ Raw match rows arrive in id order, in batches of any size.  A later load of
 a match (same scope and report link) replaces the earlier one and copies
 count once, exactly as ``raw_match_dedup`` decides over the whole table.
 
-State lives in a stored table partitioned by scope and by a hash bucket of
-each row's de-duplication group (its link, or all its values), so a group
-never spans buckets.  Each micro-batch (``foreachBatch``) merges its rows
-into the state of the buckets it touches, recomputes those buckets' partial
-tables (per team sums), and sums the partials of the touched scopes into
-their standings.  Merging is de-duplication of (state + batch), which gives
-the same result when a batch is replayed after a stop, and the stream's
-checkpoint records the progress, so no row is counted twice.  Work per batch
-follows the touched buckets, not the whole history or whole scopes.
+Every micro-batch (``foreachBatch``) stores its rows in a partition named by
+the batch id and then derives the standings of the league seasons it touches
+from all stored rows of those seasons, so it decides over the same rows as a
+batch job would.  A batch that is replayed after a stop overwrites its own
+partition, and the stream's checkpoint records the progress, so no row is
+counted twice.  Stored rows share files across league seasons: their number
+grows with the batches and not with the seasons.
 """
 
 from __future__ import annotations
@@ -24,17 +22,12 @@ from matchday import SCOPE
 from matchday.operators import analytics as A
 from matchday.operators import cleaning as C
 from matchday.operators import warehouse as W
-from matchday.plans.store import TableStore
+from matchday.plans.store import TableStore, in_scopes
 from matchday.sources.tables import RAW_MATCHES
 
-STATE = "stream_match_state"
-PARTIALS = "stream_partial_tables"
+STATE = "stream_matches"
 STANDINGS = "stream_standings"
 
-# State is split into this many hash buckets per scope; a batch rewrites only
-# the buckets its rows fall into.
-BUCKETS = 16
-
 STREAM_STANDING_COLUMNS = (
     "competition",
     "season",
@@ -50,107 +43,38 @@ STREAM_STANDING_COLUMNS = (
     "points",
 )
 
-_MATCH_VALUES = tuple(f.name for f in RAW_MATCHES.fields if f.name not in ("id", "scraped_at"))
-
-
-def identity_bucket():
-    """Hash bucket of a row's de-duplication group: its link in its scope, else all its values."""
-    identity = F.when(
-        F.col("match_url").isNotNull(), F.concat_ws("\x1f", F.lit("url"), *SCOPE, "match_url")
-    ).otherwise(F.to_json(F.struct(*_MATCH_VALUES)))
-    return F.pmod(F.xxhash64(identity), F.lit(BUCKETS)).cast("int")
-
 
-def partial_tables(rows: DataFrame) -> DataFrame:
-    """Per (scope, bucket, team) sums of the sides of the bucket's match facts.
-
-    Goal sums carry their non-NULL counts so the scope total can be NULL when
-    every value is NULL.  The buckets must be given a marker row each (NULL
-    team) by the caller so that an emptied bucket replaces its old sums.
-    """
-    facts = W.match_fact_from_rows(rows.drop("_bucket")).withColumn("_bucket", identity_bucket())
-    s = A.sides(facts).join(facts.select("raw_id", "_bucket"), "raw_id")
-    return s.groupBy(*SCOPE, "_bucket", "team_name").agg(
-        F.count("*").alias("played"),
-        F.count_if(F.col("outcome") == "W").alias("wins"),
-        F.count_if(F.col("outcome") == "D").alias("draws"),
-        F.count_if(F.col("outcome") == "L").alias("losses"),
-        F.sum("goals_for").alias("gf"),
-        F.count("goals_for").alias("gf_n"),
-        F.sum("goals_against").alias("ga"),
-        F.count("goals_against").alias("ga_n"),
-        F.sum(F.col("goals_for") - F.col("goals_against")).alias("gd"),
-        F.count(F.col("goals_for") - F.col("goals_against")).alias("gd_n"),
-    )
-
-
-def standings_from_partials(partials: DataFrame) -> DataFrame:
-    """League standings from the per-bucket partial tables of whole scopes."""
-    totals = (
-        partials.where(F.col("team_name").isNotNull())
-        .groupBy(*SCOPE, "team_name")
-        .agg(
-            *[F.sum(c).alias(c) for c in ("played", "wins", "draws", "losses", "gf", "gf_n", "ga", "ga_n", "gd", "gd_n")]
-        )
-    )
-    table = totals.select(
-        *SCOPE,
-        "team_name",
-        F.col("played").cast("int").alias("matches_played"),
-        F.col("wins").cast("int").alias("wins"),
-        F.col("draws").cast("int").alias("draws"),
-        F.col("losses").cast("int").alias("losses"),
-        F.when(F.col("gf_n") > 0, F.col("gf")).cast("int").alias("goals_scored"),
-        F.when(F.col("ga_n") > 0, F.col("ga")).cast("int").alias("goals_conceded"),
-        F.when(F.col("gd_n") > 0, F.col("gd")).cast("int").alias("goal_diff"),
-        (F.col("wins") * 3 + F.col("draws")).cast("int").alias("points"),
+def standings_of(raw_matches: DataFrame) -> DataFrame:
+    """League standings of whole league seasons from all their raw match rows."""
+    sides = A.sides(W.match_fact_from_rows(C.raw_match_dedup(raw_matches)))
+    table = sides.groupBy(*SCOPE, "team_name").agg(
+        F.count("*").cast("int").alias("matches_played"),
+        F.count_if(F.col("outcome") == "W").cast("int").alias("wins"),
+        F.count_if(F.col("outcome") == "D").cast("int").alias("draws"),
+        F.count_if(F.col("outcome") == "L").cast("int").alias("losses"),
+        F.sum("goals_for").cast("int").alias("goals_scored"),
+        F.sum("goals_against").cast("int").alias("goals_conceded"),
+        F.sum(F.col("goals_for") - F.col("goals_against")).cast("int").alias("goal_diff"),
+        (F.count_if(F.col("outcome") == "W") * 3 + F.count_if(F.col("outcome") == "D")).cast("int").alias("points"),
     )
     return A.number_positions(table).select(*STREAM_STANDING_COLUMNS)
 
 
 def _merge_batch(store: TableStore):
-    keys = [*SCOPE, "_bucket"]
-
     def merge(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.select(*[F.col(f.name).cast(f.dataType) for f in RAW_MATCHES.fields])
         if fresh.isEmpty():
             return
-        fresh = fresh.withColumn("_bucket", identity_bucket())
-        touched = store.stage(fresh.select(*keys).distinct(), "stream_touched")
-        if store.exists(STATE):
-            old = store.read(STATE).join(touched, keys, "left_semi").select(*fresh.columns)
-            rows = old.unionByName(fresh)
-        else:
-            rows = fresh
-        merged = store.stage(C.raw_match_dedup(rows.drop("_bucket")).withColumn("_bucket", identity_bucket()), "stream_merged")
-        store.replace_scopes(merged, STATE, scope=keys)
-        markers = touched.select(
-            *keys,
-            F.lit(None).cast("string").alias("team_name"),
-            *[F.lit(0).cast("bigint").alias(c) for c in ("played", "wins", "draws", "losses")],
-            F.lit(None).cast("bigint").alias("gf"),
-            F.lit(0).cast("bigint").alias("gf_n"),
-            F.lit(None).cast("bigint").alias("ga"),
-            F.lit(0).cast("bigint").alias("ga_n"),
-            F.lit(None).cast("bigint").alias("gd"),
-            F.lit(0).cast("bigint").alias("gd_n"),
-        )
-        partial = partial_tables(merged).select(*markers.columns)
-        store.replace_scopes(store.stage(partial.unionByName(markers), "stream_partials"), PARTIALS, scope=keys)
-        scopes = touched.select(*SCOPE).distinct()
-        standings = store.stage(
-            standings_from_partials(store.read(PARTIALS).join(scopes, list(SCOPE), "left_semi")),
-            "stream_scope_standings",
+        (
+            fresh.withColumn("batch_id", F.lit(batch_id))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(store.path(STATE))
         )
-        emptied = scopes.join(standings.select(*SCOPE).distinct(), list(SCOPE), "left_anti")
-        if store.exists(STANDINGS) and not store.read(STANDINGS).join(emptied, list(SCOPE), "left_semi").isEmpty():
-            # A scope lost every qualifying match: partitions cannot be emptied by a
-            # dynamic overwrite, so the table is rebuilt without it from a staged copy.
-            kept = store.read(STANDINGS).join(scopes, list(SCOPE), "left_anti")
-            rebuilt = store.stage(kept.unionByName(standings), "stream_standings_rebuilt")
-            store.replace(rebuilt, STANDINGS, partition_by=SCOPE)
-        else:
-            store.replace_scopes(standings, STANDINGS)
+        stored = store.read(STATE)
+        scopes = store.stage(stored.where(F.col("batch_id") == batch_id).select(*SCOPE).distinct(), "stream_scopes")
+        store.replace_scopes(standings_of(in_scopes(stored.drop("batch_id"), scopes)), STANDINGS, scopes)
 
     return merge
 

@@ -8,6 +8,8 @@ import pytest
 
 from matchday.plans import jobs
 from matchday.plans.store import TableStore
+from matchday.sources import tables as S
+from matchday.streaming.standings import keep_standings
 
 SCHEMA = "competition string, season string, n int"
 
@@ -31,3 +33,10 @@ def test_runs_write_no_folder_per_season(spark, root, tmp_path, name):
     finally:
         spark.conf.unset("matchday.store.root")
     assert [*tmp_path.rglob("*.parquet")] and not [*tmp_path.rglob("season=*")]
+
+
+def test_the_standings_stream_writes_no_folder_per_season(spark, root, tmp_path):
+    raw, at = S.raw_matches(spark, f"{root}/sf0.001"), str(tmp_path)
+    raw.coalesce(1).write.parquet(f"{at}/landing")
+    assert keep_standings(spark, f"{at}/landing", raw, raw, TableStore(spark, f"{at}/store"), f"{at}/progress").count()
+    assert not [*tmp_path.rglob("season=*")]
