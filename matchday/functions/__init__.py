@@ -13,6 +13,7 @@ from matchday.functions.columns import (
     surrogate_key,
     unicode_trim,
 )
+from matchday.functions.frames import spread
 
 __all__ = [
     "DATE_TEXT",
@@ -24,6 +25,7 @@ __all__ = [
     "parse_decimal",
     "parse_int",
     "pct",
+    "spread",
     "surrogate_key",
     "unicode_trim",
 ]

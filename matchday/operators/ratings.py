@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from matchday.functions import spread
 from matchday.session import checkpoint_dir
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -488,6 +489,8 @@ def match_outcome_model(matches: DataFrame) -> DataFrame:
 
 #: Seasons that a projection plays out, and the outcome chances of evenly matched teams and per goal of form difference.
 PLAYED_OUT, EVEN_AWAY, EVEN_HOME, PER_GOAL = 400, -0.99, 0.16, 0.9
+#: Seasons played out together in one task; a large league season is spread over as many tasks as it has blocks.
+SEASON_BLOCK = 50
 
 
 def season_projection(matches: DataFrame, seasons: int = PLAYED_OUT) -> DataFrame:
@@ -497,7 +500,7 @@ def season_projection(matches: DataFrame, seasons: int = PLAYED_OUT) -> DataFram
     played.  Later matches are won by chances that follow from the teams' form on that
     day.  Expected points add these up; the chance of finishing first is the share of ``seasons`` played out
     in which the team leads the table (ties by name).  Outcomes are drawn by a hash of fixture and season, so a
-    rerun gives the same rows, and every played-out match is a row of its own, so a large league season is spread over many tasks.
+    rerun gives the same rows.
     """
     scope = ["competition", "season"]
     days = matches.groupBy(*scope, "match_date").agg(F.count("*").alias("n"))
@@ -523,16 +526,24 @@ def season_projection(matches: DataFrame, seasons: int = PLAYED_OUT) -> DataFram
     teams = teams.groupBy(*scope, "team_name").agg(
         F.sum("now").cast("int").alias("points_now"), F.sum("left").cast("int").alias("remaining"), F.sum("points").alias("exp_points")
     )
+    # Fixtures and the points that teams start with are dealt out by block of seasons first and played out where they
+    # are, so what is shuffled does not grow with the seasons played out.  A team without a match left takes part in all.
+    start = teams.select(*scope, "team_name", "points_now")
+    blocks = F.explode(F.sequence(F.lit(1), F.lit(seasons), F.lit(SEASON_BLOCK))).alias("block")
+    dealt = later.select(*scope, "home_team", "away_team", "match_date", "round", "win", "draw").unionByName(start, allowMissingColumns=True)
+    dealt = spread(dealt.select("*", blocks), *scope, "block")
+    last = F.least(F.col("block") + SEASON_BLOCK - 1, F.lit(seasons))
     # What is drawn hangs on the fixture only, not on how many later matches there are or how they end.
     fixture = F.xxhash64("competition", "season", "home_team", "away_team", "match_date", "round", "played")
     drawn = F.pmod(fixture, F.lit(1 << 30)) / float(1 << 30)
-    played = later.withColumn("played", F.explode(F.sequence(F.lit(1), F.lit(seasons)))).withColumn("drawn", drawn)
+    played = dealt.withColumn("played", F.explode(F.sequence("block", last))).withColumn("drawn", drawn)
     home_wins, away_wins = F.col("drawn") < F.col("win"), F.col("drawn") >= F.col("win") + F.col("draw")
-    gained = sides(played, points(home_wins, away_wins), points(away_wins, home_wins), "played").groupBy(*scope, "team_name", "played").agg(F.sum("points").alias("gained"))
-    # A team without a match left still takes part in every season played out.
-    start = teams.select(*scope, "team_name", "points_now", F.explode(F.sequence(F.lit(1), F.lit(seasons))).alias("played"))
-    final = start.join(gained, [*scope, "team_name", "played"], "left").withColumn("total", F.col("points_now") + F.coalesce("gained", F.lit(0)))
-    first = final.groupBy(*scope, "played").agg(F.min(F.struct(-F.col("total"), "team_name"))["team_name"].alias("team_name"))
+    side = lambda team, points: F.struct(F.col(team).alias("team_name"), points.cast("int").alias("points"))
+    match = F.array(side("home_team", points(home_wins, away_wins)), side("away_team", points(away_wins, home_wins)))
+    gains = F.when(F.col("points_now").isNull(), match).otherwise(F.array(side("team_name", F.col("points_now"))))
+    season = [*scope, "block", "played"]
+    final = played.select(*season, F.inline(gains)).groupBy(*season, "team_name").agg(F.sum("points").alias("total"))
+    first = final.groupBy(*season).agg(F.min(F.struct(-F.col("total"), "team_name"))["team_name"].alias("team_name"))
     firsts = first.groupBy(*scope, "team_name").agg((F.count("*") / seasons).alias("p_first"))
     return teams.join(cuts, scope).join(firsts, [*scope, "team_name"], "left").select(
         *scope, "team_name", "cut_date", "points_now", "remaining", F.col("exp_points").cast("double").alias("exp_points"), F.coalesce("p_first", F.lit(0.0)).alias("p_first")
