@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchday import SCOPE
+from matchday.functions import spread
 from matchday.operators.analytics import sides
 
 TEAM = [*SCOPE, "team_name"]
@@ -31,7 +32,8 @@ def season_deciders(matches: DataFrame, places: int = 4) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct("match_date", F.struct("won", "played")))).alias("by_day"),
         F.sum("played").alias("matches"),
     )
-    states = teams.join(days, list(SCOPE)).select(*TEAM, "matches", "by_day", F.explode("days").alias("day"))
+    # Each row becomes one per day below, so the rows are spread before.
+    states = spread(teams.join(days, list(SCOPE)), *SCOPE).select(*TEAM, "matches", "by_day", F.explode("days").alias("day"))
     states = states.select(*TEAM, "matches", "day", F.element_at("by_day", F.col("day")).alias("of_day"))
     so_far = Window.partitionBy(*TEAM).orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     total = lambda c: F.sum(F.coalesce(f"of_day.{c}", F.lit(0))).over(so_far)

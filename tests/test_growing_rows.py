@@ -12,3 +12,7 @@ def _plan(df):
 def test_seasons_played_out_are_not_shuffled(spark, root):
     dealt = [x for x in _plan(jobs.season_projection(spark, f"{root}/sf0.001")).splitlines() if "Exchange hashpartitioning" in x]
     assert dealt and not [x for x in dealt if "played#" in x]
+
+
+def test_days_of_a_season_are_listed_in_spread_tasks(spark, root):
+    assert "REPARTITION_BY_NUM" in _plan(jobs.season_deciders(spark, f"{root}/sf0.001"))
