@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+
 from matchday.plans import jobs
+from matchday.sources.html_tables import _extractor
 
 
 def _plan(df):
@@ -16,3 +19,10 @@ def test_seasons_played_out_are_not_shuffled(spark, root):
 
 def test_days_of_a_season_are_listed_in_spread_tasks(spark, root):
     assert "REPARTITION_BY_NUM" in _plan(jobs.season_deciders(spark, f"{root}/sf0.001"))
+
+
+def test_pages_leave_one_by_one():
+    html = "<table id=t><tbody><tr><td data-stat=a>1</td></tr></tbody></table>"
+    pages = pa.RecordBatch.from_pydict({"page_id": [1, 2, 3], "source": ["x"] * 3, "html": [html, None, html]})
+    found = [b.column("page_id").to_pylist() for b in _extractor(["t"], ())(iter([pages]))]
+    assert found == [[1, 1], [3, 3]]
