@@ -25,7 +25,7 @@ def test_seasons_share_files_and_are_replaced_one_by_one(spark, tmp_path):
     assert sorted(map(str, store.read("t").collect())) == sorted(map(str, spark.createDataFrame([(*k, n) for k, n in expected.items()], SCHEMA).collect()))
 
 
-@pytest.mark.parametrize("name", ["analytics_run", "warehouse_run"])
+@pytest.mark.parametrize("name", ["analytics_run", "warehouse_run", "fact_matches_upsert"])
 def test_runs_write_no_folder_per_season(spark, root, tmp_path, name):
     spark.conf.set("matchday.store.root", str(tmp_path))
     try:
