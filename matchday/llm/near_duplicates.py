@@ -26,8 +26,8 @@ BANDS = np.concatenate([np.random.default_rng(i).permutation(SAMPLES)[: SAMPLES
 #: Samples in which a sketch may differ: a pair of similarity 0.8 differs in more once in 250,000 times.
 DIFFERENT = 27
 #: Least shingles in a text's long sketch, and those of them in which two may differ: a pair of similarity 0.8 differs in
-#: more once in three million times; of pairs of similarity 0.65, fourteen in fifteen differ in more.
-LONG_SAMPLES, LONG_DIFFERENT = 512, 119
+#: more once in 2.5 million times; of pairs of similarity 0.7, ten in eleven differ in more.
+LONG_SAMPLES, LONG_DIFFERENT = 1024, 212
 #: Parts of the nodes that meet all others of a band, one turn after the other: one in so many of those that are left.
 TURNS = (64, 8, 1)
 #: Groups that the documents compared with one hub are split into, and groups of hubs.

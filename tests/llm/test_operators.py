@@ -290,6 +290,16 @@ def test_long_sketches_keep_near_pairs(spark):
     assert max(differ[0.8]) <= near_duplicates.LONG_DIFFERENT < min(differ[0.5])
 
 
+def test_long_sketches_rule_out_most_pairs_somewhat_alike(spark):
+    # Pairs of similarity 0.7, of random shingles made up for the test.
+    pick, apart = np.random.default_rng(2), 0
+    for _ in range(200):
+        pool = pick.integers(0, 2**64, 235, dtype=np.uint64)
+        one, other = (near_duplicates.long_sketch(x).view(np.uint64).reshape(-1, 2) for x in (pool[:200], pool[35:]))
+        apart += int(np.bitwise_count((one ^ other)[:, 0] | (one ^ other)[:, 1]).sum()) > near_duplicates.LONG_DIFFERENT
+    assert apart > 160
+
+
 def test_languages_of_long_texts_are_learned(spark):
     # German only occurs in texts far longer than what a model takes of each.
     rows = [(i, prose(i, 80), "en", "s") for i in range(40)] + [(100 + i, "12 34\n" * 2_000 + prose(i, 12_000, "de"), "de", "s") for i in range(12)]
