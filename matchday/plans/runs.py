@@ -106,6 +106,20 @@ def _fresh_ids(rows: DataFrame, existing_ids: DataFrame, order_cols: list[str])
     return rows.orderBy(*order_cols).withColumn("id", F.lit(int(top)).cast("bigint") + 1 + F.monotonically_increasing_id())
 
 
+def _new_rows(store: TableStore, scraped: DataFrame, current: DataFrame, key, order_cols: list[str], name: str) -> DataFrame:
+    """First scraped row of each key that no row of ``current`` has, computed once into a staged table."""
+    first = (
+        scraped.withColumn("_key", key)
+        .groupBy("_key")
+        .agg(F.min_by(F.struct(*scraped.columns), F.struct(*order_cols)).alias("r"))
+        .select("_key", "r.*")
+    )
+    # Keys carry the scope, so only existing rows of the scraped scopes can clash.
+    scopes = scraped.select(*SCOPE).distinct()
+    known = current.join(scopes, list(SCOPE), "left_semi").select(key.alias("_key"))
+    return store.stage(first.join(known, "_key", "left_anti").drop("_key"), name)
+
+
 def append_matches(
     store: TableStore, raw_matches: DataFrame, scraped: DataFrame, loaded_at: dt.datetime, name: str = "raw_matches_new"
 ) -> DataFrame:
@@ -117,21 +131,12 @@ def append_matches(
     """
     appended = store.read(name, like=_raw_match_shape(raw_matches))
     current = raw_matches.unionByName(appended)
-    # Keys carry the scope, so only existing rows of the scraped scopes can clash.
-    scopes = scraped.select(*SCOPE).distinct()
-    first = (
-        scraped.withColumn("_key", match_key())
-        .groupBy("_key")
-        .agg(F.min_by(F.struct(*scraped.columns), F.struct("page_id", "row_no")).alias("r"))
-        .select("_key", "r.*")
-    )
-    known = current.join(scopes, list(SCOPE), "left_semi").select(match_key().alias("_key"))
-    new = first.join(known, "_key", "left_anti")
-    with_ids = _fresh_ids(new, current.select("id"), ["page_id", "row_no"]).withColumn(
-        "scraped_at", F.lit(loaded_at.isoformat(sep=" ")).cast("timestamp_ntz")
-    )
-    rows = with_ids.select(*[F.col(f.name).cast(f.dataType) for f in RAW_MATCHES.fields])
-    if not rows.isEmpty():
+    new = _new_rows(store, scraped, current, match_key(), ["page_id", "row_no"], name)
+    if not new.isEmpty():
+        with_ids = _fresh_ids(new, current.select("id"), ["page_id", "row_no"]).withColumn(
+            "scraped_at", F.lit(loaded_at.isoformat(sep=" ")).cast("timestamp_ntz")
+        )
+        rows = with_ids.select(*[F.col(f.name).cast(f.dataType) for f in RAW_MATCHES.fields])
         rows.write.mode("append").parquet(store.location(name))
     return raw_matches.withColumn("is_new", F.lit(False)).unionByName(
         store.read(name, like=_raw_match_shape(raw_matches)).withColumn("is_new", F.lit(True))
@@ -163,18 +168,10 @@ def append_keyed(
     current = shape.unionByName(appended)
     if existing is not None:
         current = current.where(existing)
-    first = (
-        scraped.withColumn("_key", key)
-        .groupBy("_key")
-        .agg(F.min_by(F.struct(*scraped.columns), F.struct(*order_cols)).alias("r"))
-        .select("_key", "r.*")
-    )
-    scopes = scraped.select(*SCOPE).distinct()
-    known = current.join(scopes, list(SCOPE), "left_semi").select(key.alias("_key"))
-    new = first.join(known, "_key", "left_anti")
-    rows = new.withColumn("scraped_at", F.lit(loaded_at.isoformat(sep=" ")).cast("timestamp_ntz"))
-    rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-    if not rows.isEmpty():
+    new = _new_rows(store, scraped, current, key, order_cols, name)
+    if not new.isEmpty():
+        rows = new.withColumn("scraped_at", F.lit(loaded_at.isoformat(sep=" ")).cast("timestamp_ntz"))
+        rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         rows.write.mode("append").parquet(store.location(name))
     return shape.unionByName(store.read(name, like=shape))
 

@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pyarrow as pa
+from pyspark.sql import functions as F
 
-from matchday.plans import jobs
-from matchday.sources.html_tables import _extractor
+from matchday.operators import scrape as P
+from matchday.plans import jobs, runs
+from matchday.plans.store import TableStore
+from matchday.sources.html_tables import _extractor, spread_pages
+from matchday.sources.tables import PAGE_FILES, RAW_MATCHES
+from tests.test_html_pages import fixture_page, fixture_row, match_cells
 
 
 def _plan(df):
@@ -26,3 +33,25 @@ def test_pages_leave_one_by_one():
     pages = pa.RecordBatch.from_pydict({"page_id": [1, 2, 3], "source": ["x"] * 3, "html": [html, None, html]})
     found = [b.column("page_id").to_pylist() for b in _extractor(["t"], ())(iter([pages]))]
     assert found == [[1, 1], [3, 3]]
+
+
+def test_pages_are_dealt_out_to_several_tasks_per_core(spark):
+    cores = spark.sparkContext.defaultParallelism
+    pages = spark.range(100, numPartitions=cores).withColumnRenamed("id", "page_id")
+    assert spread_pages(pages).rdd.getNumPartitions() == 4 * cores
+
+
+def test_new_raw_rows_are_computed_once(spark, tmp_path):
+    # A made-up page of three matches, one of them listed twice.
+    html = fixture_page([fixture_row(match_cells(report=f"/m/{i}")) for i in (1, 2, 3, 3)])
+    pages = spark.createDataFrame([(1, "saved/a/2023/matches.html", "A", "2023", None, html)], PAGE_FILES)
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(text):
+        seen.add(1)
+        return text
+
+    scraped = P.scrape_matches(pages).withColumn("referee", F.udf(count)("referee"))
+    raw = spark.createDataFrame([], RAW_MATCHES)
+    after = runs.append_matches(TableStore(spark, str(tmp_path)), raw, scraped, dt.datetime(2024, 1, 1))
+    assert after.where("is_new").count() == 3 and seen.value == 4
