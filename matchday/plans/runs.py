@@ -24,6 +24,7 @@ from matchday.operators import analytics as A
 from matchday.operators import scrape as P
 from matchday.operators import warehouse as W
 from matchday.plans.store import TableStore, in_scopes, sized
+from matchday.session import few_pages_at_once
 from matchday.sources.tables import RAW_MATCHES, RAW_PLAYER_STATS, RAW_TEAM_STATS
 
 WAREHOUSE_TABLES = ["dim_teams", "dim_players", "dim_date", "fact_matches", "fact_player_stats", "fact_team_stats"]
@@ -178,7 +179,8 @@ def append_keyed(
 
 def stage_fixtures(store: TableStore, pages: DataFrame) -> DataFrame:
     """Parse the fixture pages once into a staged table of typed rows with reasons."""
-    return store.stage(P.typed_fixture_rows(pages), "fixtures")
+    with few_pages_at_once(store.spark):
+        return store.stage(P.typed_fixture_rows(pages), "fixtures")
 
 
 def scrape_into_raw(
@@ -199,7 +201,8 @@ def scrape_into_raw(
     store.insert_new(rejects, "match_rejects", ["page_id", "row_no"])
     matches_after = append_matches(store, raw_matches, valid, loaded_at)
 
-    players = store.stage(P.scrape_player_stats(pages), "players")
+    with few_pages_at_once(store.spark):
+        players = store.stage(P.scrape_player_stats(pages), "players")
     new_id = F.xxhash64("page_id", "row_no")
     players_after = append_keyed(
         store,
@@ -212,7 +215,8 @@ def scrape_into_raw(
         "raw_player_stats_new",
     )
 
-    teams = store.stage(P.scrape_team_stats(pages), "teams")
+    with few_pages_at_once(store.spark):
+        teams = store.stage(P.scrape_team_stats(pages), "teams")
     teams_after = append_keyed(
         store,
         raw_teams,

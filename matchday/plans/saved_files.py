@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from matchday.functions import surrogate_key
 from matchday.operators import scrape as P
 from matchday.plans.store import TableStore
+from matchday.session import few_pages_at_once
 from matchday.sources.tables import RAW_MATCHES, RAW_PLAYER_STATS, RAW_TEAM_STATS
 
 #: Tables that a load fills, and the count of each in the report.
@@ -65,10 +66,11 @@ def load_saved_files(store: TableStore, pages: DataFrame, loaded_at: dt.datetime
     changed = store.stage(changed.select("folder", "state"), "changed_folders")
     if not changed.isEmpty():
         found = pages.withColumn("folder", _folder_of()).join(changed, "folder")
-        for name, rows in scraped_tables(store, store.stage(found, "changed_pages"), loaded_at).items():
-            # Rows of this state exist already if an earlier load stopped after writing them.
-            old = store.read(name, like=rows).join(changed.select("state"), "state", "left_semi").select("id")
-            store.insert_new(rows.join(old, "id", "left_anti"), name, ["id"])
+        with few_pages_at_once(store.spark):
+            for name, rows in scraped_tables(store, store.stage(found, "changed_pages"), loaded_at).items():
+                # Rows of this state exist already if an earlier load stopped after writing them.
+                old = store.read(name, like=rows).join(changed.select("state"), "state", "left_semi").select("id")
+                store.insert_new(rows.join(old, "id", "left_anti"), name, ["id"])
         store.replace(known.join(changed, "folder", "left_anti").unionByName(states.join(changed, ["folder", "state"], "left_semi")), "loaded_folders")
     folders = store.read("loaded_folders", like=states)
     for name in LOADED:

@@ -2,12 +2,15 @@
 
 import datetime as dt
 import os
+import uuid
 
 import pytest
 
+from matchday.operators import scrape
 from matchday.plans.saved_files import load_saved_files
 from matchday.plans.store import TableStore
 from matchday.sources.pages import read_pages
+from matchday.sources.tables import PAGE_FILES
 from tests.test_html_pages import fixture_page, fixture_row, match_cells
 
 AT = dt.datetime(2024, 1, 1)
@@ -77,3 +80,29 @@ def test_a_failed_replacement_leaves_the_old_table(spark, tmp_path):
     assert sorted(r.id for r in store.read("numbers").collect()) == [0, 1, 2]
     store.replace(store.read("numbers").where("id > 0"), "numbers")  # may read the table that it replaces
     assert sorted(r.id for r in store.read("numbers").collect()) == [1, 2] and len(store.versions("numbers")) == 2
+
+
+def test_workers_get_few_pages_at_once(spark, tmp_path, monkeypatch):
+    seen = tmp_path / "seen"
+    seen.mkdir()
+    extract = scrape.extract_tables
+
+    def noting(pages, *args, **kwargs):
+        def note(batches):
+            for batch in batches:
+                (seen / uuid.uuid4().hex).write_text(str(batch.num_rows))
+                yield batch
+
+        return extract(pages.mapInArrow(note, pages.schema), *args, **kwargs)
+
+    monkeypatch.setattr(scrape, "extract_tables", noting)
+    # Made-up pages of 50 seasons, all in one task.
+    page = fixture_page([fixture_row(match_cells(score="1–0"))])
+    rows = [(i, f"saved/a/{i}/matches.html", "A", str(i), AT, page) for i in range(50)]
+    pages = spark.createDataFrame(rows, PAGE_FILES).coalesce(1)
+    rows_at_once = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(rows_at_once)
+    assert load_saved_files(TableStore(spark, str(tmp_path / "store")), pages, AT).agg({"match_rows": "sum"}).first()[0] == 50
+    sizes = [int(f.read_text()) for f in seen.iterdir()]
+    assert sum(sizes) >= 50 and max(sizes) <= 16
+    assert spark.conf.get(rows_at_once) == before
